@@ -39,12 +39,11 @@ def approx_order_value_quantiles(headers: DataFrame, accuracy: int = 10_000) ->
 
 def approx_top_products(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Products on at least ``min_share`` of all order lines, with their line counts."""
-    per_product = lines.groupBy("ProductID").agg(F.count(F.lit(1)).alias("_n"))
-    total = lines.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(0))
+    total = lines.count()  # one number; the threshold becomes a literal
     return (
-        per_product.withColumn("_k", F.lit(0))
-        .join(total, "_k")
-        .where(F.col("_n") >= F.col("_total") * F.lit(min_share))
+        lines.groupBy("ProductID")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= F.lit(total * min_share))
         .select("ProductID", F.col("_n").cast("double").alias("Lines"))
     )
 
@@ -66,33 +65,30 @@ def monthly_revenue_forecast(headers: DataFrame, horizon: int = 6) -> DataFrame:
     first reduced to one row per month, so the fit runs on a small frame.
     """
     hist = monthly_revenue(headers)
+    # the fit is four numbers over the monthly history: bring them back as literals
     fit = hist.agg(
-        F.covar_pop("t", "Revenue").alias("_cov"),
-        F.var_pop("t").alias("_var"),
-        F.avg("t").alias("_tbar"),
-        F.avg("Revenue").alias("_ybar"),
-        F.max("t").alias("_tlast"),
-    ).select(
-        F.when(F.col("_var") > 0, F.col("_cov") / F.col("_var")).otherwise(F.lit(0.0)).alias("slope"),
-        "_tbar",
-        "_ybar",
-        "_tlast",
-    ).select(
-        "slope", (F.col("_ybar") - F.col("slope") * F.col("_tbar")).alias("intercept"), "_tlast"
-    ).withColumn("_k", F.lit(0))
-    trend = F.col("intercept") + F.col("slope") * F.col("t")
+        F.covar_pop("t", "Revenue").alias("cov"),
+        F.var_pop("t").alias("var"),
+        F.avg("t").alias("tbar"),
+        F.avg("Revenue").alias("ybar"),
+        F.max("t").alias("tlast"),
+    ).first()
+    if fit["tlast"] is None:
+        return headers.sparkSession.createDataFrame(
+            [], "OrderYear int, OrderMonth int, Step int, ForecastRevenue double, Trend double, Seasonal double"
+        )
+    slope = fit["cov"] / fit["var"] if fit["var"] else 0.0
+    intercept = fit["ybar"] - slope * fit["tbar"]
+    trend = F.lit(intercept) + F.lit(slope) * F.col("t")
     seasonal = (
-        hist.withColumn("_k", F.lit(0))
-        .join(fit, "_k")
-        .where(trend > 0)
-        .groupBy("OrderMonth")
-        .agg(F.avg(F.col("Revenue") / trend).alias("Seasonal"))
+        hist.where(trend > 0).groupBy("OrderMonth").agg(F.avg(F.col("Revenue") / trend).alias("Seasonal"))
     )
-    future = fit.select(
-        "_k", "slope", "intercept", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("Step"), "_tlast"
-    ).withColumn("t", F.col("_tlast") + F.col("Step"))
-    future = future.withColumn("OrderYear", F.floor(F.col("t") / 12).cast("int")).withColumn(
-        "OrderMonth", (F.pmod(F.col("t"), F.lit(12)) + 1).cast("int")
+    future = (
+        headers.sparkSession.range(1, horizon + 1)
+        .select(F.col("id").cast("int").alias("Step"))
+        .withColumn("t", F.lit(fit["tlast"]) + F.col("Step"))
+        .withColumn("OrderYear", F.floor(F.col("t") / 12).cast("int"))
+        .withColumn("OrderMonth", (F.pmod(F.col("t"), F.lit(12)) + 1).cast("int"))
     )
     return (
         future.join(seasonal, "OrderMonth", "left")
@@ -100,7 +96,7 @@ def monthly_revenue_forecast(headers: DataFrame, horizon: int = 6) -> DataFrame:
             "OrderYear",
             "OrderMonth",
             "Step",
-            (F.col("intercept") + F.col("slope") * F.col("t")).alias("Trend"),
+            trend.alias("Trend"),
             F.coalesce(F.col("Seasonal"), F.lit(1.0)).alias("Seasonal"),
         )
         .withColumn("ForecastRevenue", F.greatest(F.col("Trend") * F.col("Seasonal"), F.lit(0.0)))

@@ -294,16 +294,12 @@ def description_coverage(
             F.count("_sellable").alias("_described_sellable"),
         )
     )
-    n_sellable = sellable.agg(F.count(F.lit(1)).alias("_n_sellable")).withColumn("_k", F.lit(0))
-    cultures = model_descriptions.select(rtrim_blanks("Culture").alias("Culture")).distinct().withColumn("_k", F.lit(0))
-    return (
-        cultures.join(n_sellable, "_k")
-        .join(per_culture, "Culture", "left")
-        .select(
-            "Culture",
-            F.coalesce("Described", F.lit(0)).cast("bigint").alias("Described"),
-            (F.col("_n_sellable") - F.coalesce("_described_sellable", F.lit(0))).cast("bigint").alias("Missing"),
-        )
+    n_sellable = sellable.count()  # one number, used as a literal below
+    cultures = model_descriptions.select(rtrim_blanks("Culture").alias("Culture")).distinct()
+    return cultures.join(per_culture, "Culture", "left").select(
+        "Culture",
+        F.coalesce("Described", F.lit(0)).cast("bigint").alias("Described"),
+        (F.lit(n_sellable) - F.coalesce("_described_sellable", F.lit(0))).cast("bigint").alias("Missing"),
     )
 
 

@@ -186,12 +186,16 @@ class ReportModel:
         for m in measures:
             homes.setdefault(MEASURES[m].home, []).append(MEASURES[m])
         results = [self._aggregate_home(home, ms, by, filters) for home, ms in homes.items()]
+        names = [MEASURES[m].name for m in measures]
         if by is None:
-            # every part is a one-row aggregate: join them on a constant key
-            out = results[0][0].withColumn("_one", F.lit(1))
+            # every part is a one-row aggregate: stack them and take each
+            # column's only value, with no join at all
+            stacked = results[0][0]
             for r, _ in results[1:]:
-                out = out.join(r.withColumn("_one", F.lit(1)), "_one")
-            return out.select(*[MEASURES[m].name for m in measures])
+                stacked = stacked.unionByName(r, allowMissingColumns=True)
+            if len(results) == 1:
+                return stacked.select(*names)
+            return stacked.agg(*[F.max(n).alias(n) for n in names])
         grouped = [r for r, reach in results if reach]
         repeated = [r for r, reach in results if not reach]
         out = grouped[0]
@@ -203,9 +207,10 @@ class ReportModel:
                 *[c for c in r.columns if c not in ("_g", "_label")],
             )
         for r in repeated:
-            # an unreachable grouping: the one-row total repeats for every group
-            out = out.withColumn("_one", F.lit(1)).join(r.withColumn("_one", F.lit(1)), "_one").drop("_one")
-        names = [MEASURES[m].name for m in measures]
+            # an unreachable grouping: the one-row total repeats for every
+            # group, attached as literals
+            total = r.first()
+            out = out.select("*", *[F.lit(total[c]).cast(r.schema[c].dataType).alias(c) for c in r.columns])
         out = out.where(F.greatest(*[F.col(n).isNotNull() for n in names]) if len(names) > 1 else F.col(names[0]).isNotNull())
         return out.select(F.col("_label").alias(by.name), *names)
 
