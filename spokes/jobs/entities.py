@@ -132,3 +132,18 @@ def apply_order_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     write_table(new, f"{out}/order_headers")
     write_table(ent.cascade_delete(d.lines, deleted, "SalesOrderID"), f"{out}/order_lines")
     return spark.read.schema(ORDER_HEADERS.schema).parquet(f"{out}/order_headers")
+
+
+def apply_line_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the SalesOrderDetail requests of the feed to the order lines and write the new lines table.
+
+    Creates need an existing current order and an existing product and get
+    new line ids after the largest; updates may not point a line at an
+    unknown order or product; deletes remove the line.
+    """
+    d = SalesData(spark, data_dir)
+    rules = ent.line_rules(d.headers.select("SalesOrderID"), d.products.select("ProductID"))
+    new, _ = ent.apply_requests(d.lines, ent.requests_for(d.requests, "SalesOrderDetail"), rules)
+    out = out_dir or work_dir(spark, "order_lines")
+    write_table(new, f"{out}/order_lines")
+    return spark.read.schema(ORDER_LINES.schema).parquet(f"{out}/order_lines")

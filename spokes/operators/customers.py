@@ -26,6 +26,24 @@ def customer_information(customers: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
+def register_customer_information_function(
+    customers: DataFrame, view: str = "current_customers", name: str = "customer_information"
+) -> None:
+    """Register the lookup as a SQL table function over a view of ``customers``.
+
+    ``SELECT * FROM customer_information(42)`` returns zero or one row, and
+    the function can be applied per row with ``LATERAL``.  Spark inlines
+    the function body, so the lookup is a filter the scan can push down.
+    """
+    spark = customers.sparkSession
+    customers.createOrReplaceTempView(view)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(id BIGINT) "
+        "RETURNS TABLE (CustomerID BIGINT, FirstName STRING, LastName STRING) "
+        f"RETURN SELECT CustomerID, FirstName, LastName FROM {view} WHERE CustomerID = id"
+    )
+
+
 def customer_ids_in_requests(requests: DataFrame) -> DataFrame:
     return (
         requests_for(requests, "Customers")

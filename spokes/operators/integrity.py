@@ -239,9 +239,10 @@ def validate_order_lines(
 # --- error log -------------------------------------------------------------------
 def violations_for_log(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Violations of not-null, primary-key, foreign-key and check rules, each once."""
-    pk = check_primary_keys(tables).select(
-        "TableName", F.lit("pk").alias("ConstraintName"), "RowKey"
+    pk_names = F.create_map(
+        *[x for name, spec in SALES_TABLES.items() for x in (F.lit(name), F.lit("pk:" + ",".join(spec.primary_key)))]
     )
+    pk = check_primary_keys(tables).select("TableName", pk_names[F.col("TableName")].alias("ConstraintName"), "RowKey")
     return (
         check_not_null(tables)
         .unionByName(pk)

@@ -200,3 +200,18 @@ def test_ids_do_not_depend_on_partitioning(spark):
     a = {r.k: r.n for r in assign_ids(df.repartition(3), ["k"], "n", 10, partitions=2).collect()}
     b = {r.k: r.n for r in assign_ids(df.repartition(11), ["k"], "n", 10, partitions=13).collect()}
     assert a == b and sorted(a.values()) == list(range(10, 510)) and a[0] == 10
+
+
+def test_customer_information_table_function(spark):
+    from spokes.operators.customers import register_customer_information_function
+
+    customers = spark.createDataFrame(
+        [(1, "Ann", "Lee"), (2, "Bo", None)], "CustomerID long, FirstName string, LastName string"
+    )
+    register_customer_information_function(customers)
+    assert [tuple(r) for r in spark.sql("SELECT * FROM customer_information(2)").collect()] == [(2, "Bo", None)]
+    assert spark.sql("SELECT * FROM customer_information(3)").count() == 0
+    ids = spark.createDataFrame([(1,), (3,)], "id long")
+    ids.createOrReplaceTempView("wanted_ids")
+    rows = spark.sql("SELECT f.* FROM wanted_ids, LATERAL customer_information(wanted_ids.id) f").collect()
+    assert [r.CustomerID for r in rows] == [1]

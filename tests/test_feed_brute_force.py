@@ -191,3 +191,71 @@ def test_order_requests_match_sequential(spark, folder):
     assert set(got) == set(want)
     diffs = [(k, got[k], want[k]) for k in want if got[k] != want[k]][:3]
     assert not diffs, diffs
+
+
+def sequential_lines(folder):
+    lines = _read(folder, "order_lines").drop_duplicates("SalesOrderDetailID")
+    table = {int(r["SalesOrderDetailID"]): {k: _clean(v) for k, v in r.items()} for r in lines.to_dict("records")}
+    orders = set(_current(_read(folder, "order_headers"), "SalesOrderID").SalesOrderID.astype(int))
+    products = set(_read(folder, "products").ProductID.astype(int))
+    from spokes.sources.schemas import ORDER_LINES
+
+    allowed = [c for c in ORDER_LINES.column_names if c not in ("SalesOrderDetailID", "rowguid")]
+    high = max(table)
+
+    def value(k, v):
+        if v is None:
+            return None
+        if k in ("UnitPrice", "UnitPriceDiscount"):
+            return _money(v)
+        if k in ("OrderQty", "SalesOrderID", "ProductID"):
+            return int(v)
+        return _as_text(v)
+
+    for r in _requests(folder, "SalesOrderDetail"):
+        action, key, body = r["Action"], r["KeyValue"], _body(r["Body"])
+        if action not in ("create", "update", "delete"):
+            continue
+        if action in ("create", "update") and body is None:
+            continue
+        if body is not None and any(k not in allowed for k in body):
+            continue
+        if action in ("update", "delete") and key is None:
+            continue
+        if body is not None and "SalesOrderID" in body and (body["SalesOrderID"] is None or int(body["SalesOrderID"]) not in orders):
+            continue
+        if body is not None and "ProductID" in body and (body["ProductID"] is None or int(body["ProductID"]) not in products):
+            continue
+        if action == "create":
+            if any(body.get(c) is None for c in ("SalesOrderID", "ProductID", "OrderQty", "UnitPrice")):
+                continue
+            high += 1
+            row = dict.fromkeys(ORDER_LINES.column_names)
+            row.update({k: value(k, v) for k, v in body.items() if k != "ModifiedDate"})
+            row["SalesOrderDetailID"] = high
+            if "UnitPriceDiscount" not in body:
+                row["UnitPriceDiscount"] = Decimal("0.0000")
+            table[high] = row
+        elif action == "update":
+            if int(key) not in table:
+                continue
+            for k, v in body.items():
+                if k != "ModifiedDate":
+                    table[int(key)][k] = value(k, v)
+        else:
+            table.pop(int(key), None)
+    return table
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_line_requests_match_sequential(spark, folder):
+    from spokes.sources.schemas import ORDER_LINES
+
+    expected = sequential_lines(folder)
+    result = entity_jobs.apply_line_requests(spark, os.path.join(data_root(), folder))
+    columns = [c for c in ORDER_LINES.column_names if c not in ("rowguid", "ModifiedDate")]
+    got = {r["SalesOrderDetailID"]: tuple(r[c] for c in columns) for r in (x.asDict() for x in result.collect())}
+    want = {k: tuple(v[c] for c in columns) for k, v in expected.items()}
+    assert set(got) == set(want)
+    diffs = [(k, got[k], want[k]) for k in want if got[k] != want[k]][:3]
+    assert not diffs, diffs
