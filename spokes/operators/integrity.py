@@ -156,7 +156,14 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows whose non-NULL reference matches no row of the parent table."""
+    """Rows whose non-NULL reference matches no row of the parent table.
+
+    The distinct referenced values are compared with the parent keys
+    first; only the (normally few) missing values are then matched back to
+    the child rows.  The large child table is never shuffled on the
+    reference column, so a value that most rows share (a hot customer or
+    product) costs one partial aggregation, not one oversized task.
+    """
     frames = []
     for name, spec in SALES_TABLES.items():
         if name not in tables:
@@ -166,8 +173,13 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
                 continue
             parent_keys = tables[fk.parent].select(F.col(fk.parent_column).alias("_ref"))
             child = tables[name].where(F.col(fk.column).isNotNull())
+            missing = (
+                child.select(F.col(fk.column).alias("_ref"))
+                .distinct()
+                .join(parent_keys, "_ref", "left_anti")
+            )
             frames.append(
-                child.join(parent_keys, child[fk.column] == parent_keys["_ref"], "left_anti").select(
+                child.join(missing, child[fk.column] == missing["_ref"], "left_semi").select(
                     F.lit(name).alias("TableName"),
                     F.lit(f"fk:{fk.column}").alias("ConstraintName"),
                     _key(spec).alias("RowKey"),
@@ -192,27 +204,36 @@ def check_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
 LINE_RULES = ("OrderQty > 0", "UnitPrice >= 0", "UnitPriceDiscount >= 0", "fk:ProductID", "fk:SalesOrderID", "unique:SalesOrderDetailID")
 
 
-def line_rule_failures(lines: DataFrame, product_ids: DataFrame, order_ids: DataFrame | None) -> DataFrame:
-    """Each distinct line with ``_failed``: the rules it breaks (empty if none)."""
-    flagged = lines.join(
-        product_ids.select(F.col("ProductID").alias("_pid")).distinct(),
-        F.col("ProductID") == F.col("_pid"),
-        "left",
+def _missing_refs(lines: DataFrame, column: str, known: DataFrame) -> DataFrame:
+    """Distinct values of ``lines.column`` absent from ``known``, flagged for a join back."""
+    return (
+        lines.select(column)
+        .distinct()
+        .join(known.select(column), column, "left_anti")
+        .withColumn(f"_missing_{column}", F.lit(True))
     )
+
+
+def line_rule_failures(lines: DataFrame, product_ids: DataFrame, order_ids: DataFrame | None) -> DataFrame:
+    """Each line with ``_failed``: the rules it breaks (empty if none).
+
+    Unknown products and orders are found on the distinct referenced ids
+    first and joined back as a small flag table, so a product on a large
+    share of all lines is never a single oversized join partition.
+    """
+    flagged = lines.join(_missing_refs(lines, "ProductID", product_ids), "ProductID", "left")
     if order_ids is not None:
-        flagged = flagged.join(
-            order_ids.select(F.col("SalesOrderID").alias("_oid")).distinct(),
-            F.col("SalesOrderID") == F.col("_oid"),
-            "left",
-        )
+        flagged = flagged.join(_missing_refs(lines, "SalesOrderID", order_ids), "SalesOrderID", "left")
     checks = [
         F.when(~F.coalesce(F.col("OrderQty") > 0, F.lit(False)), F.lit("OrderQty > 0")),
         F.when(~F.coalesce(F.col("UnitPrice") >= 0, F.lit(False)), F.lit("UnitPrice >= 0")),
         F.when(~F.coalesce(F.col("UnitPriceDiscount") >= 0, F.lit(False)), F.lit("UnitPriceDiscount >= 0")),
-        F.when(F.col("_pid").isNull(), F.lit("fk:ProductID")),
+        F.when(F.col("ProductID").isNull() | F.col("_missing_ProductID").isNotNull(), F.lit("fk:ProductID")),
     ]
     if order_ids is not None:
-        checks.append(F.when(F.col("_oid").isNull(), F.lit("fk:SalesOrderID")))
+        checks.append(
+            F.when(F.col("SalesOrderID").isNull() | F.col("_missing_SalesOrderID").isNotNull(), F.lit("fk:SalesOrderID"))
+        )
     if "_dup" in lines.columns:
         checks.append(F.when(F.col("_dup"), F.lit("unique:SalesOrderDetailID")))
     return flagged.withColumn("_failed", F.array_compact(F.array(*checks)))

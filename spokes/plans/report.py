@@ -84,10 +84,20 @@ FROM {_H} h GROUP BY OrderDate
 """
 
 
-def sales_by_product(model: ReportModel) -> DataFrame:
-    """Units, line revenue and mean unit price per product name (case-insensitive groups)."""
+def sales_by_product(model: ReportModel, total: bool = False) -> DataFrame:
+    """Units, line revenue and mean unit price per product name (case-insensitive groups).
+
+    With ``total`` the table visual's total row is added, recomputed over
+    all lines (not summed from the rows: the mean is a mean of lines), and
+    an ``IsTotal`` column tells it apart from the NULL-name group.
+    """
+    measures = ["total_quantity", "total_line_revenue", "avg_unit_price"]
     by = GroupBy("products", "Name", lambda: ci_key("Name"), lambda: F.col("Name"))
-    return model.summarize(["total_quantity", "total_line_revenue", "avg_unit_price"], by)
+    rows = model.summarize(measures, by)
+    if not total:
+        return rows
+    grand = model.summarize(measures).select(F.lit(None).cast("string").alias("Name"), "*")
+    return rows.withColumn("IsTotal", F.lit(False)).unionByName(grand.withColumn("IsTotal", F.lit(True)))
 
 
 SALES_BY_PRODUCT_SQL = f"""

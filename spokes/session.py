@@ -8,6 +8,13 @@ settings; nothing here assumes local mode.
 
 :func:`work_dir` names the shared folder jobs write their intermediate and
 output tables to: a sub-folder of the cluster's ``spark.checkpoint.dir``.
+
+Sizing for large inputs: set ``spark.sql.shuffle.partitions`` to roughly
+the largest shuffle's bytes divided by 128-256 MB (AQE then coalesces
+small partitions back down), and keep ``spark.sql.files.maxPartitionBytes``
+near 128-256 MB so scan tasks fit executor memory.  Skewed keys are split
+by AQE's skew-join handling; aggregations absorb them by partial
+aggregation before the shuffle.
 """
 
 from __future__ import annotations
@@ -20,6 +27,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -44,3 +44,34 @@ LOAD_CUSTOMER_ACCOUNTS_SQL = (
     "SELECT * FROM customer_accounts "
     "QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY ModifiedDate DESC) = 1"
 )
+
+
+def load_orders_bucketed(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    buckets: int,
+    headers_table: str = "order_headers_current",
+    lines_table: str = "order_lines_unique",
+) -> tuple[DataFrame, DataFrame]:
+    """Load current headers and unique lines as catalog tables bucketed on SalesOrderID.
+
+    Both facts are joined on SalesOrderID again and again (line dates,
+    reconciliation, measures per customer).  With the same bucket count on
+    both sides, later sort-merge joins between them read matching buckets
+    and need no shuffle.  Each bucket is sorted on the key as well.
+    """
+    from spokes.sources.schemas import ORDER_HEADERS, ORDER_LINES
+
+    headers = current_rows(read_table(spark, data_dir, ORDER_HEADERS), "SalesOrderID")
+    lines = once(read_table(spark, data_dir, ORDER_LINES), "SalesOrderDetailID")
+    for df, name in ((headers, headers_table), (lines, lines_table)):
+        (
+            df.write.mode("overwrite")
+            .format("parquet")
+            .bucketBy(buckets, "SalesOrderID")
+            .sortBy("SalesOrderID")
+            .option("path", f"{out_dir}/{name}")
+            .saveAsTable(name)
+        )
+    return spark.table(headers_table), spark.table(lines_table)

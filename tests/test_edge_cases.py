@@ -215,3 +215,41 @@ def test_customer_information_table_function(spark):
     ids.createOrReplaceTempView("wanted_ids")
     rows = spark.sql("SELECT f.* FROM wanted_ids, LATERAL customer_information(wanted_ids.id) f").collect()
     assert [r.CustomerID for r in rows] == [1]
+
+
+def test_offer_file_lines_are_numbered_and_parsed(spark, scratch):
+    from spokes.sources.offers import parse_offer_lines, read_offer_lines
+
+    # made-up offer lines: one good, one repeated, one with a bad date, one short, one CRLF-terminated
+    good = "1\tNo Discount\t.0000\tNo Discount\tNo Discount\t2021-01-01 00:00:00.000\t2021-12-31 00:00:00.000\t0\t\tAB-1\t2021-01-01 00:00:00.000"
+    bad_date = "2\tX\t.1000\tX\tX\t2021-02-30 00:00:00.000\t2021-12-31 00:00:00.000\t0\t\tAB-2\t2021-01-01 00:00:00.000"
+    short = "3\tonly three\t.1000"
+    crlf = "4\tVolume\t.0500\tVolume Discount\tReseller\t2021-01-01 00:00:00.000\t2021-12-31 00:00:00.000\t11\t14\tAB-4\t2021-01-01 00:00:00.000\r"
+    path = scratch / "offers.tsv"
+    path.write_text("\n".join([good, good, bad_date, short, crlf]) + "\n", encoding="utf-8")
+    lines = read_offer_lines(spark, str(path))
+    assert [r.LineNumber for r in lines.orderBy("LineNumber").collect()] == [1, 2, 3, 4, 5]
+    offers, quarantine = parse_offer_lines(lines)
+    assert sorted(r.SpecialOfferID for r in offers.collect()) == [1, 4]
+    assert sorted(r.LineNumber for r in quarantine.collect()) == [3, 4]
+    four = offers.where("SpecialOfferID = 4").first()
+    assert four.DiscountPct == D("0.0500") and four.MaxQty == 14 and four.ModifiedDate == dt.datetime(2021, 1, 1)
+
+
+def test_sales_table_total_row(spark):
+    from spokes.plans.measures import ReportModel
+    from spokes.plans.report import sales_by_product
+
+    products = spark.createDataFrame([(1, "Bike"), (2, "bike "), (3, None)], "ProductID long, Name string, ProductCategoryID long")
+    lines = spark.createDataFrame(
+        [(10, 1, 1, D("10"), D("0")), (11, 1, 2, D("5"), D("0")), (12, 2, 3, D("1"), None), (13, 9, 4, D("2"), D("0"))],
+        "SalesOrderID long, SalesOrderDetailID long, ProductID long, UnitPrice decimal(19,4), UnitPriceDiscount decimal(19,4)",
+    ).withColumn("OrderQty", F.lit(2).cast("smallint"))
+    empty = spark.createDataFrame([], "CustomerID long")
+    headers = spark.createDataFrame([], "SalesOrderID long, CustomerID long")
+    cats = spark.createDataFrame([], "ProductCategoryID long, Name string")
+    model = ReportModel(empty, products, cats, headers, lines)
+    rows = {(r.Name, r.IsTotal): (r.TotalQuantity, r.TotalLineRevenue, r.AvgUnitPrice) for r in sales_by_product(model, total=True).collect()}
+    assert rows[("Bike", False)] == (6, D("30"), D("5.3333"))
+    assert rows[(None, False)] == (2, D("4"), D("2.0000"))
+    assert rows[(None, True)] == (8, D("34"), D("4.5000"))

@@ -68,3 +68,18 @@ def test_current_rows_reduced_before_shuffle(spark):
 def test_fact_aggregated_before_dimension_join(spark):
     plan = _plan(sales_jobs.best_sellers(spark, os.path.join(data_root(), "sf0.001")))
     assert "partial_sum" in plan
+
+
+def test_bucketed_facts_join_without_shuffle(spark, scratch):
+    from spokes.sources.loads import load_orders_bucketed
+
+    headers, lines = load_orders_bucketed(spark, os.path.join(data_root(), "sf0.01"), str(scratch / "bucketed"), 8)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = lines.join(headers.select("SalesOrderID", "OrderDate"), "SalesOrderID")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan, plan
+        assert joined.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
