@@ -46,3 +46,33 @@ def row_key(cols: Sequence[str], trim: Sequence[str] = ()) -> Column:
             v = F.rtrim(v)
         parts.append(F.coalesce(v, F.lit("NULL")))
     return F.concat_ws("|", *parts)
+
+
+def ranked_names(df, key: str, name: str, rank: str = "_name_rank"):
+    """Distinct (key, name) pairs with each name's rank in binary order within its key.
+
+    Aggregating the integer ``rank`` with ``min`` keeps large aggregations in
+    hash-based form (a string ``min`` would force a sort-based aggregate);
+    :func:`attach_label` turns the smallest rank back into the smallest name.
+    The pairs are few (one per spelling of a value), so ranking them is cheap.
+    """
+    from pyspark.sql import Window
+
+    pairs = df.select(key, name).distinct()
+    return pairs.withColumn(rank, F.dense_rank().over(Window.partitionBy(key).orderBy(F.col(name).asc_nulls_first())))
+
+
+def with_name_rank(df, ranked, key: str, name: str):
+    """``df`` with the rank of its (key, name) pair from :func:`ranked_names`."""
+    r = ranked.withColumnRenamed(key, "_rk_key").withColumnRenamed(name, "_rk_name")
+    return df.join(
+        r, F.col(key).eqNullSafe(F.col("_rk_key")) & F.col(name).eqNullSafe(F.col("_rk_name")), "left"
+    ).drop("_rk_key", "_rk_name")
+
+
+def attach_label(agg, ranked, key: str, name: str, rank: str = "_name_rank", label: str | None = None):
+    """Replace the smallest rank per key in ``agg`` by the name it stands for."""
+    r = ranked.select(F.col(key).alias("_lb_key"), F.col(rank).alias("_lb_rank"), F.col(name).alias(label or name))
+    return agg.join(
+        r, F.col(key).eqNullSafe(F.col("_lb_key")) & (F.col(rank) == F.col("_lb_rank")), "left"
+    ).drop("_lb_key", "_lb_rank")

@@ -42,7 +42,7 @@ def stale_products(spark: SparkSession, data_dir: str, as_of=sales.DEFAULT_AS_OF
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     d = SalesData(spark, data_dir)
-    return sales.revenue_by_country(d.headers, d.addresses)
+    return sales.revenue_by_country(d.headers, d.raw("postal_addresses"))
 
 
 def order_status_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spokes.functions.money import line_total, round_half_away, rounded_mean, total_due
 from spokes.functions.status import order_status_text as status_text_col
-from spokes.functions.text import ci_key, concat_null
+from spokes.functions.text import attach_label, ci_key, concat_null, ranked_names, with_name_rank
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
 
@@ -123,28 +123,41 @@ FROM h GROUP BY 1, 2 ORDER BY 1, 2
 
 
 # --- category revenue -----------------------------------------------------------
-def _product_category(products: DataFrame, categories: DataFrame, how: str = "inner") -> DataFrame:
-    """ProductID with its direct category's comparison key and name."""
-    cats = categories.select(
-        "ProductCategoryID",
-        ci_key("Name").alias("_cat_key"),
-        F.col("Name").alias("_cat_name"),
-    )
+def _category_ranks(categories: DataFrame) -> DataFrame:
+    """(comparison key, name, rank of the name within its key) for the category names."""
+    named = categories.select(ci_key("Name").alias("_cat_key"), F.col("Name").alias("_cat_name"))
+    return ranked_names(named, "_cat_key", "_cat_name")
+
+
+def _product_category(products: DataFrame, categories: DataFrame, ranks: DataFrame, how: str = "inner") -> DataFrame:
+    """ProductID with its direct category's comparison key and the rank of its name."""
+    cats = with_name_rank(
+        categories.select("ProductCategoryID", ci_key("Name").alias("_cat_key"), F.col("Name").alias("_cat_name")),
+        ranks,
+        "_cat_key",
+        "_cat_name",
+    ).select("ProductCategoryID", "_cat_key", "_name_rank")
     return products.select("ProductID", "ProductCategoryID").join(cats, "ProductCategoryID", how)
 
 
 def category_revenue(categories: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Orders, units and unit-price revenue per direct category name."""
-    pc = _product_category(products, categories)
+    """Orders, units and unit-price revenue per direct category name.
+
+    Names equal but for case and trailing blanks form one group, labelled by
+    its smallest member; the group carries the smallest name *rank* through
+    the aggregation, so every aggregate over lines stays hash-based.
+    """
+    ranks = _category_ranks(categories)
+    pc = _product_category(products, categories, ranks)
     joined = lines.select("SalesOrderID", "ProductID", "OrderQty", "UnitPrice").join(pc, "ProductID")
+    per_category = joined.groupBy("_cat_key").agg(
+        F.min("_name_rank").alias("_name_rank"),
+        F.countDistinct("SalesOrderID").alias("TotalOrders"),
+        F.sum("OrderQty").cast("bigint").alias("UnitsSold"),
+        F.sum("UnitPrice").alias("_rev"),
+    )
     return (
-        joined.groupBy("_cat_key")
-        .agg(
-            F.min("_cat_name").alias("Category"),
-            F.countDistinct("SalesOrderID").alias("TotalOrders"),
-            F.sum("OrderQty").cast("bigint").alias("UnitsSold"),
-            F.sum("UnitPrice").alias("_rev"),
-        )
+        attach_label(per_category, ranks, "_cat_key", "_cat_name", label="Category")
         .select("Category", "TotalOrders", "UnitsSold", round_half_away("_rev", 2).alias("CategoryRevenue"))
         .orderBy(F.col("CategoryRevenue").desc(), F.col("Category").asc_nulls_first())
     )
@@ -336,22 +349,29 @@ ORDER BY p.ListPrice DESC, p.ProductID
 
 # --- revenue by billing country ---------------------------------------------------
 def revenue_by_country(headers: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Orders and total revenue per billing country (compared ignoring case)."""
+    """Orders and total revenue per billing country (compared ignoring case).
+
+    ``addresses`` may hold exact copies of a row; they are collapsed here.
+    """
     per_address = headers.groupBy("BillToAddressID").agg(
         F.count(F.lit(1)).alias("_orders"),
         F.sum(total_due()).alias("_rev"),
     )
-    countries = addresses.select(F.col("AddressID").alias("BillToAddressID"), "CountryRegion")
-    return (
-        per_address.join(countries, "BillToAddressID", "left")
-        .groupBy(ci_key("CountryRegion").alias("_key"))
+    # rows equal in AddressID are copies: distinct (id, country) pairs stay hash-aggregated
+    countries = addresses.select(
+        F.col("AddressID").alias("BillToAddressID"), ci_key("CountryRegion").alias("_key"), "CountryRegion"
+    ).distinct()
+    ranks = ranked_names(countries, "_key", "CountryRegion")
+    per_country = (
+        per_address.join(with_name_rank(countries, ranks, "_key", "CountryRegion"), "BillToAddressID", "left")
+        .groupBy("_key")
         .agg(
-            F.min("CountryRegion").alias("CountryRegion"),
+            F.min("_name_rank").alias("_name_rank"),
             F.sum("_orders").cast("bigint").alias("Orders"),
             F.sum("_rev").cast("decimal(38,4)").alias("TotalRevenue"),
         )
-        .select("CountryRegion", "Orders", "TotalRevenue")
     )
+    return attach_label(per_country, ranks, "_key", "CountryRegion").select("CountryRegion", "Orders", "TotalRevenue")
 
 
 REVENUE_BY_COUNTRY_SQL = f"""
@@ -479,16 +499,19 @@ def monthly_category_revenue(
     per_product = dated.groupBy("OrderYear", "OrderMonth", "ProductID").agg(
         F.sum("OrderQty").alias("_units"), F.sum("_lt").alias("_rev")
     )
-    pc = _product_category(products, categories, "left").select("ProductID", "_cat_key", "_cat_name")
-    return (
+    ranks = _category_ranks(categories)
+    pc = _product_category(products, categories, ranks, "left").select("ProductID", "_cat_key", "_name_rank")
+    per_category = (
         per_product.join(pc, "ProductID", "left")
         .groupBy("OrderYear", "OrderMonth", "_cat_key")
         .agg(
-            F.min("_cat_name").alias("Category"),
+            F.min("_name_rank").alias("_name_rank"),
             F.sum("_units").cast("bigint").alias("UnitsSold"),
             F.sum("_rev").cast("decimal(38,8)").alias("LineRevenue"),
         )
-        .select("OrderYear", "OrderMonth", "Category", "UnitsSold", "LineRevenue")
+    )
+    return attach_label(per_category, ranks, "_cat_key", "_cat_name", label="Category").select(
+        "OrderYear", "OrderMonth", "Category", "UnitsSold", "LineRevenue"
     )
 
 

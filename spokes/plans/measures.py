@@ -35,7 +35,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokes.functions.money import line_total, rounded_mean, total_due
+from spokes.functions.money import line_total, rounded_mean
+from spokes.functions.text import attach_label, ranked_names, with_name_rank
 
 # many-side table -> [(foreign key, one-side table, primary key)]
 RELATIONSHIPS: dict[str, list[tuple[str, str, str]]] = {
@@ -185,7 +186,12 @@ class ReportModel:
         homes: dict[str, list[Measure]] = {}
         for m in measures:
             homes.setdefault(MEASURES[m].home, []).append(MEASURES[m])
-        results = [self._aggregate_home(home, ms, by, filters) for home, ms in homes.items()]
+        ranks = None
+        if by is not None and by.label is not None:
+            # labels travel as integer ranks so the aggregations stay hash-based
+            dim = self.restricted(by.table, filters).select(by.key().alias("_g"), by.label().alias("_l"))
+            ranks = ranked_names(dim, "_g", "_l", "_label")
+        results = [self._aggregate_home(home, ms, by, filters, ranks) for home, ms in homes.items()]
         names = [MEASURES[m].name for m in measures]
         if by is None:
             # every part is a one-row aggregate: stack them and take each
@@ -212,10 +218,18 @@ class ReportModel:
             total = r.first()
             out = out.select("*", *[F.lit(total[c]).cast(r.schema[c].dataType).alias(c) for c in r.columns])
         out = out.where(F.greatest(*[F.col(n).isNotNull() for n in names]) if len(names) > 1 else F.col(names[0]).isNotNull())
-        return out.select(F.col("_label").alias(by.name), *names)
+        if ranks is not None:
+            out = attach_label(out, ranks, "_g", "_l", rank="_label", label="_shown")
+        else:
+            out = out.withColumn("_shown", F.col("_g"))
+        return out.select(F.col("_shown").alias(by.name), *names)
+
+    def _aggregate_home(self, home: str, ms: list[Measure], by: GroupBy | None, filters, ranks=None):
+        """Aggregate one home table's measures; returns (result, grouped?).
 
-    def _aggregate_home(self, home: str, ms: list[Measure], by: GroupBy | None, filters):
-        """Aggregate one home table's measures; returns (result, grouped?)."""
+        ``_g`` is the group key; ``_label`` the smallest label rank seen in
+        the group (or the key itself when the grouping has no label).
+        """
         df = self.restricted(home, filters)
         parts = {}
         for m in ms:
@@ -224,9 +238,19 @@ class ReportModel:
         path = None if by is None else self._path(home, by.table)
         if path is None:
             return df.agg(*[agg().alias(k) for k, (agg, _) in parts.items()]).select(*finals), False
+
+        def group_columns(dim: DataFrame, keep: list[str]) -> DataFrame:
+            keyed = dim.select(*keep, by.key().alias("_g"), *([by.label().alias("_l")] if ranks is not None else []))
+            if ranks is None:
+                return keyed.withColumn("_lr", F.lit(None).cast("int"))
+            return with_name_rank(keyed, ranks, "_g", "_l").withColumnRenamed("_label", "_lr").drop("_l")
+
+        def label_agg() -> Column:
+            return F.min("_lr").alias("_label") if ranks is not None else F.lit(None).cast("int").alias("_label")
+
         if home == by.table:
-            df = df.select("*", by.key().alias("_g"), (by.label() if by.label else by.key()).alias("_l"))
-            agg = df.groupBy("_g").agg(F.min("_l").alias("_label"), *[a().alias(k) for k, (a, _) in parts.items()])
+            df = group_columns(df, df.columns)
+            agg = df.groupBy("_g").agg(label_agg(), *[a().alias(k) for k, (a, _) in parts.items()])
             return agg.select("_g", "_label", *finals), True
         mergeable = all(merge is not None for _, merge in parts.values())
         if mergeable:
@@ -236,7 +260,7 @@ class ReportModel:
         for fk, parent, pk in path:
             parent_df = self.restricted(parent, filters)
             if parent == by.table:
-                parent_df = parent_df.select(pk, by.key().alias("_g"), (by.label() if by.label else by.key()).alias("_l"))
+                parent_df = group_columns(parent_df, [pk])
             else:
                 parent_df = parent_df.select(pk, *[f for f, _, _ in RELATIONSHIPS[parent]])
             df = df.join(parent_df.withColumnRenamed(pk, fk) if pk != fk else parent_df, fk, "left")
@@ -244,5 +268,5 @@ class ReportModel:
             aggs = [m().alias(k) for k, (_, m) in parts.items()]
         else:
             aggs = [a().alias(k) for k, (a, _) in parts.items()]
-        agg = df.groupBy("_g").agg(F.min("_l").alias("_label"), *aggs)
+        agg = df.groupBy("_g").agg(label_agg(), *aggs)
         return agg.select("_g", "_label", *finals), True

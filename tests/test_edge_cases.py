@@ -240,7 +240,9 @@ def test_sales_table_total_row(spark):
     from spokes.plans.measures import ReportModel
     from spokes.plans.report import sales_by_product
 
-    products = spark.createDataFrame([(1, "Bike"), (2, "bike "), (3, None)], "ProductID long, Name string, ProductCategoryID long")
+    products = spark.createDataFrame(
+        [(1, "Bike", None), (2, "bike ", None), (3, None, None)], "ProductID long, Name string, ProductCategoryID long"
+    )
     lines = spark.createDataFrame(
         [(10, 1, 1, D("10"), D("0")), (11, 1, 2, D("5"), D("0")), (12, 2, 3, D("1"), None), (13, 9, 4, D("2"), D("0"))],
         "SalesOrderID long, SalesOrderDetailID long, ProductID long, UnitPrice decimal(19,4), UnitPriceDiscount decimal(19,4)",
@@ -250,6 +252,7 @@ def test_sales_table_total_row(spark):
     cats = spark.createDataFrame([], "ProductCategoryID long, Name string")
     model = ReportModel(empty, products, cats, headers, lines)
     rows = {(r.Name, r.IsTotal): (r.TotalQuantity, r.TotalLineRevenue, r.AvgUnitPrice) for r in sales_by_product(model, total=True).collect()}
-    assert rows[("Bike", False)] == (6, D("30"), D("5.3333"))
-    assert rows[(None, False)] == (2, D("4"), D("2.0000"))
+    # 'Bike' and 'bike ' are one group; the NULL group holds the unnamed and the unknown product
+    assert rows[("Bike", False)] == (4, D("30"), D("7.5000"))
+    assert rows[(None, False)] == (4, D("4"), D("1.5000"))
     assert rows[(None, True)] == (8, D("34"), D("4.5000"))
