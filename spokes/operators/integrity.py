@@ -53,7 +53,13 @@ def _explode_failures(df: DataFrame, spec: TableSpec, failures: list[F.Column])
     )
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+VIOLATION_SCHEMA = "TableName string, ConstraintName string, RowKey string"
+
+
+def _union(frames: list[DataFrame], tables: Mapping[str, DataFrame] | None = None, schema: str = VIOLATION_SCHEMA) -> DataFrame:
+    if not frames:
+        spark = next(iter(tables.values())).sparkSession
+        return spark.createDataFrame([], schema)
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -71,7 +77,7 @@ def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
         any_null = F.greatest(*[F.col(c).isNull() for c in required])
         failures = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in required]
         frames.append(_explode_failures(df.where(any_null), spec, failures))
-    return _union(frames).dropDuplicates(VIOLATION_COLUMNS)
+    return _union(frames, tables).dropDuplicates(VIOLATION_COLUMNS)
 
 
 def _too_long(col: str, limit: int) -> F.Column:
@@ -99,7 +105,7 @@ def check_domains(tables: Mapping[str, DataFrame]) -> DataFrame:
         failures += [F.when(~F.col(c).between(0, 255), F.lit(f"range:{c}")) for c in spec.tiny]
         if failures:
             frames.append(_explode_failures(tables[name], spec, failures))
-    return _union(frames).dropDuplicates(VIOLATION_COLUMNS)
+    return _union(frames, tables).dropDuplicates(VIOLATION_COLUMNS)
 
 
 def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -119,7 +125,7 @@ def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         frames.append(
             grouped.select(F.lit(name).alias("TableName"), row_key(spec.primary_key).alias("RowKey"), "Rows")
         )
-    return _union(frames)
+    return _union(frames, tables, "TableName string, RowKey string, Rows bigint")
 
 
 def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -152,7 +158,7 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
             .where("Rows > 1")
             .select(F.lit(name).alias("TableName"), "ConstraintName", "Value", "Rows")
         )
-    return _union(frames)
+    return _union(frames, tables, "TableName string, ConstraintName string, Value string, Rows bigint")
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -186,7 +192,7 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
                     F.col(fk.column).alias("MissingValue"),
                 )
             )
-    return _union(frames).dropDuplicates(VIOLATION_COLUMNS)
+    return _union(frames, tables, VIOLATION_SCHEMA + ", MissingValue bigint").dropDuplicates(VIOLATION_COLUMNS)
 
 
 def check_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -197,7 +203,7 @@ def check_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
             continue
         failures = [F.when(~F.coalesce(F.expr(pred), F.lit(True)), F.lit(rule)) for rule, pred in spec.checks]
         frames.append(_explode_failures(tables[name], spec, failures))
-    return _union(frames).dropDuplicates(VIOLATION_COLUMNS)
+    return _union(frames, tables).dropDuplicates(VIOLATION_COLUMNS)
 
 
 # --- order lines: validate, keep the good, quarantine the bad ---------------
@@ -445,3 +451,32 @@ WHERE coalesce(OrderQty > 0, false) AND coalesce(UnitPrice >= 0, false) AND coal
   AND SalesOrderID IN (SELECT SalesOrderID FROM order_headers)
   AND SalesOrderDetailID NOT IN (SELECT SalesOrderDetailID FROM dup)
 """
+
+
+def validate_batch(tables: Mapping[str, DataFrame], table: str, quarantine: bool = False):
+    """Check a proposed state of ``table`` against its constraints.
+
+    By default any violation rejects the whole change (``ValueError``), as
+    the database would.  With ``quarantine`` the rows are split instead:
+    returns (rows without violations, rows with them, the violations).
+    Violations are keyed by the row's primary key text.
+    """
+    only = {table: tables[table], **{k: v for k, v in tables.items() if k != table}}
+    checks = [check_not_null, check_domains, check_rules]
+    found = [c({table: only[table]}) for c in checks]
+    found.append(check_foreign_keys(only).where(F.col("TableName") == table).select(*VIOLATION_COLUMNS))
+    pk_name = "pk:" + ",".join(SALES_TABLES[table].primary_key)
+    found.append(
+        check_primary_keys({table: only[table]}).select("TableName", F.lit(pk_name).alias("ConstraintName"), "RowKey")
+    )
+    violations = _union(found, tables).where(F.col("TableName") == table).dropDuplicates(VIOLATION_COLUMNS)
+    if not quarantine:
+        n = violations.count()
+        if n:
+            raise ValueError(f"{table}: change rejected, {n} constraint violations")
+        return only[table], None, violations
+    rows = only[table].withColumn("_row_key", _key(SALES_TABLES[table]))
+    bad_keys = violations.select(F.col("RowKey").alias("_row_key")).distinct()
+    good = rows.join(bad_keys, "_row_key", "left_anti").drop("_row_key")
+    bad = rows.join(bad_keys, "_row_key", "left_semi").drop("_row_key")
+    return good, bad, violations

@@ -29,9 +29,15 @@ def load_latest(
 
 
 def load_once(spark: SparkSession, data_dir: str, spec: TableSpec, identity: str, out_path: str) -> DataFrame:
-    """Write each row once, collapsing copies that share ``identity``.  Returns the written table."""
+    """Write each row once, collapsing exact copies.  Returns the written table.
+
+    Rows sharing ``identity`` are promised to be copies, so a full-row
+    ``distinct`` gives one row per ``identity``; unlike keeping an arbitrary
+    row per id it never hides two differing rows (the primary-key check
+    reports those), and it stays a hash aggregation.
+    """
     raw = read_table(spark, data_dir, spec)
-    write_table(once(raw, identity), out_path)
+    write_table(raw.distinct(), out_path)
     return spark.read.schema(spec.schema).parquet(out_path)
 
 

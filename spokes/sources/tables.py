@@ -93,7 +93,9 @@ class SalesData:
 
     @property
     def requests(self) -> DataFrame:
-        return once(self.raw("entity_requests"), "RequestID")
+        # every column is needed downstream: a full-row distinct keeps the
+        # de-duplication hash-based (string columns as keys, no string buffers)
+        return self.raw("entity_requests").distinct()
 
     # catalog tables (one row per key already) -------------------------------
     @property

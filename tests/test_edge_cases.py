@@ -256,3 +256,44 @@ def test_sales_table_total_row(spark):
     assert rows[("Bike", False)] == (4, D("30"), D("7.5000"))
     assert rows[(None, False)] == (4, D("4"), D("1.5000"))
     assert rows[(None, True)] == (8, D("34"), D("4.5000"))
+
+
+def test_generic_entity_apply(spark):
+    from spokes.sources.schemas import PRODUCT_MODELS
+
+    models = spark.createDataFrame([(1, "Road", "g1", T0), (2, "Trail", "g2", T0)], PRODUCT_MODELS.schema)
+    # made-up requests against the product models entity
+    reqs = spark.createDataFrame(
+        [
+            (1, "ProductModel", "create", None, '{"Name": "Gravel"}', T0),
+            (2, "ProductModel", "update", 1, '{"Name": "Road Pro"}', T0),
+            (3, "ProductModel", "delete", 2, None, T0),
+            (4, "ProductModel", "update", 2, '{"Name": "late"}', T0),
+            (5, "ProductModel", "update", 1, '{"Colour": "x"}', T0),
+        ],
+        "RequestID long, Entity string, Action string, KeyValue long, Body string, ReceivedAt timestamp_ntz",
+    )
+    new, deleted = entities.entity_apply(models, "ProductModel", reqs)
+    assert sorted((r.ProductModelID, r.Name) for r in new.collect()) == [(1, "Road Pro"), (3, "Gravel")]
+    assert [r.ProductModelID for r in deleted.collect()] == [2]
+    import pytest
+
+    with pytest.raises(ValueError):
+        entities.entity_apply(models, "Address", reqs)
+
+
+def test_validate_batch_rejects_or_quarantines(spark):
+    import pytest
+
+    def product(i, price):
+        values = dict.fromkeys(PRODUCTS.column_names)
+        values.update(ProductID=i, ListPrice=D(price), StandardCost=D(1), SellStartDate=T0, ProductNumber=f"P{i}",
+                      rowguid=f"g{i}", ModifiedDate=T0)
+        return tuple(values[c] for c in PRODUCTS.column_names)
+
+    products = spark.createDataFrame([product(1, "5"), product(2, "-1")], PRODUCTS.schema)
+    with pytest.raises(ValueError):
+        integrity.validate_batch({"products": products}, "products")
+    good, bad, violations = integrity.validate_batch({"products": products}, "products", quarantine=True)
+    assert [r.ProductID for r in good.collect()] == [1] and [r.ProductID for r in bad.collect()] == [2]
+    assert [r.ConstraintName for r in violations.collect()] == ["ListPrice >= 0"]
