@@ -19,6 +19,7 @@ aggregation before the shuffle.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # streaming state (per-order versions, seen line ids) lives in RocksDB on
+    # local disk, checkpointed to the shared folder, instead of the JVM heap
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -43,10 +49,17 @@ def build_session(master: str | None = None, app_name: str = "spokes", conf: dic
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    On a cluster the setting must be present (a folder every executor can
+    reach).  A local-mode session without it -- everything runs in one
+    process -- gets a fresh private folder, set once for the session.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="spokes-"))
+        d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach "
