@@ -31,6 +31,9 @@ def sql_rows(con, sql):
 def assert_same(df, con, sql):
     cols, expected = sql_rows(con, sql)
     actual = rows_of(df, cols)
-    missing = [r for r in expected if r not in set(actual)][:5]
-    extra = [r for r in actual if r not in set(expected)][:5]
-    assert actual == expected, f"missing={missing} extra={extra} ({len(actual)} vs {len(expected)} rows)"
+    if actual == expected:
+        return
+    have, want = set(actual), set(expected)
+    missing = [r for r in expected if r not in have][:5]
+    extra = [r for r in actual if r not in want][:5]
+    raise AssertionError(f"missing={missing} extra={extra} ({len(actual)} vs {len(expected)} rows)")
