@@ -1,7 +1,8 @@
 """Matching order lines to discount offers: a range join.
 
 An offer fits a line when the order date falls in the offer's date range
-and the quantity in its quantity range.  Spark has no range join, and a
+and the quantity in its quantity range, so lines sharing an order date and
+a quantity share their offers: matching works on those distinct pairs.  Spark has no range join, and a
 join without an equality key would compare every line with every offer.
 Instead each offer is expanded to the calendar months its date range
 touches, lines get the month of their order date, and the two meet on the
@@ -45,30 +46,36 @@ def offer_months(offers: DataFrame) -> DataFrame:
 
 
 def offer_eligible_lines(offers: DataFrame, lines: DataFrame, headers: DataFrame, salt: int = 16) -> DataFrame:
-    """For each line with a fitting offer: the best offer (highest DiscountPct, then lowest id) and the count."""
+    """For each line with a fitting offer: the best offer (highest DiscountPct, then lowest id) and the count.
+
+    Whether an offer fits depends only on the line's order date and
+    quantity, so the range join runs on the distinct (OrderDate, OrderQty)
+    pairs -- far fewer than lines -- and its result is joined back to the
+    lines on that pair with an ordinary equi-join.
+    """
     dated = lines.select("SalesOrderDetailID", "SalesOrderID", "OrderQty").join(
         headers.select("SalesOrderID", "OrderDate"), "SalesOrderID"
     )
-    dated = dated.withColumn("_month", _month_index(F.col("OrderDate")))
+    pairs = dated.select("OrderDate", "OrderQty").distinct().withColumn("_month", _month_index(F.col("OrderDate")))
     months = offer_months(offers)
     n_months = months.count()
     if n_months <= BROADCAST_OFFER_MONTHS:
-        candidates = dated.join(F.broadcast(months), "_month")
+        candidates = pairs.join(F.broadcast(months), "_month")
     else:
         salted_offers = months.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-        salted_lines = dated.withColumn("_salt", F.pmod(F.hash("SalesOrderDetailID"), F.lit(salt)))
-        candidates = salted_lines.join(salted_offers, ["_month", "_salt"])
+        salted_pairs = pairs.withColumn("_salt", F.pmod(F.hash("OrderDate", "OrderQty"), F.lit(salt)))
+        candidates = salted_pairs.join(salted_offers, ["_month", "_salt"])
     fitting = candidates.where(
         (F.col("StartDate") <= F.col("OrderDate"))
         & (F.col("OrderDate") <= F.col("EndDate"))
         & (F.col("OrderQty") >= F.col("_min"))
         & (F.col("_max").isNull() | (F.col("OrderQty") <= F.col("_max")))
     )
-    best = fitting.groupBy("SalesOrderDetailID").agg(
+    best = fitting.groupBy("OrderDate", "OrderQty").agg(
         F.max(F.struct(F.col("DiscountPct"), (-F.col("SpecialOfferID")).alias("_neg_id"))).alias("_best"),
         F.count(F.lit(1)).alias("FittingOffers"),
     )
-    return best.select(
+    return dated.join(best, ["OrderDate", "OrderQty"]).select(
         "SalesOrderDetailID",
         (-F.col("_best._neg_id")).cast("int").alias("SpecialOfferID"),
         F.col("_best.DiscountPct").alias("DiscountPct"),
