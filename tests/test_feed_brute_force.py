@@ -259,3 +259,35 @@ def test_line_requests_match_sequential(spark, folder):
     assert set(got) == set(want)
     diffs = [(k, got[k], want[k]) for k in want if got[k] != want[k]][:3]
     assert not diffs, diffs
+
+
+def sequential_product_updates(folder):
+    from spokes.sources.schemas import PRODUCTS
+
+    products = _read(folder, "products")
+    table = {int(r["ProductID"]): {k: _clean(v) for k, v in r.items()} for r in products.to_dict("records")}
+    allowed = [c for c in PRODUCTS.column_names if c not in ("ProductID", "rowguid")]
+    for r in _requests(folder, "Product"):
+        if r["Action"] != "update" or r["KeyValue"] is None or int(r["KeyValue"]) not in table:
+            continue
+        body = _body(r["Body"])
+        if body is None or any(k not in allowed for k in body):
+            continue
+        for k, v in body.items():
+            if k in ("ListPrice", "StandardCost"):
+                table[int(r["KeyValue"])][k] = None if v is None else _money(v)
+            elif k not in ("ModifiedDate", "SellStartDate", "SellEndDate", "DiscontinuedDate", "Weight"):
+                table[int(r["KeyValue"])][k] = _as_text(v) if not isinstance(v, int) else v
+    return table
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_product_updates_match_sequential(spark, folder):
+    expected = sequential_product_updates(folder)
+    result = entity_jobs.apply_product_updates(spark, os.path.join(data_root(), folder))
+    columns = ["ProductID", "Name", "ProductNumber", "Color", "StandardCost", "ListPrice", "Size", "ProductCategoryID", "ProductModelID"]
+    got = {r["ProductID"]: tuple(r[c] for c in columns) for r in (x.asDict() for x in result.collect())}
+    want = {k: tuple(v[c] for c in columns) for k, v in expected.items()}
+    assert set(got) == set(want)
+    diffs = [(k, got[k], want[k]) for k in want if got[k] != want[k]][:3]
+    assert not diffs, diffs
