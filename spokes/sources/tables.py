@@ -9,10 +9,9 @@ here give the two views almost every job starts from:
 * :func:`once` keeps one row per identity column, which removes exact
   repeats when rows sharing that column are known to be copies.
 
-Both are expressed so that Catalyst can prune columns through them and so
-that a key holding a large share of the rows is reduced on the map side
-before the shuffle (``WindowGroupLimit`` for the latest row, partial
-aggregation for the repeats).
+Both are aggregations, so Catalyst can prune columns through them and a
+key holding a large share of the rows is reduced on the map side before
+the shuffle.
 """
 
 from __future__ import annotations
@@ -39,9 +38,25 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec | str) -> Dat
 def current_rows(df: DataFrame, keys: str | Iterable[str], version: str = "ModifiedDate") -> DataFrame:
     """One row per key: the one with the latest ``version`` value.
 
-    ``row_number() = 1`` over a key window lets Spark insert a partial
-    ``WindowGroupLimit`` before the exchange, so a key with many versions is
-    cut to one row per input partition before it is shuffled.
+    Each column is taken with ``max_by(column, version)``.  Rows tied on key
+    and version are copies, so every column comes from the same version.
+    As an aggregation this is reduced map-side before the shuffle (a key
+    with many versions costs one partial row per task), and Catalyst drops
+    the ``max_by`` of every column the query does not use, so a query over
+    numeric columns runs as a hash aggregation with no sort.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    values = [
+        (F.max(c) if c == version else F.max_by(c, version)).alias(c) for c in df.columns if c not in keys
+    ]
+    return df.groupBy(*keys).agg(*values).select(*df.columns)
+
+
+def latest_by_window(df: DataFrame, keys: str | Iterable[str], version: str = "ModifiedDate") -> DataFrame:
+    """The same rows as :func:`current_rows`, picked with ``row_number() = 1`` over a key window.
+
+    Spark inserts a partial ``WindowGroupLimit`` before the exchange; useful
+    when whole wide rows are needed and a sort is acceptable.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     w = Window.partitionBy(*keys).orderBy(F.col(version).desc())

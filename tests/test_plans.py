@@ -62,7 +62,7 @@ def test_scans_read_only_needed_columns(spark):
 
 def test_current_rows_reduced_before_shuffle(spark):
     plan = _plan(sales_jobs.monthly_sales(spark, os.path.join(data_root(), "sf0.001")))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "partial_max_by" in plan and "SortAggregate" not in plan and "Comment" not in plan
 
 
 def test_fact_aggregated_before_dimension_join(spark):
