@@ -1,19 +1,11 @@
-"""Shared fixtures: a local Spark session, the test-data folders and DuckDB views over them."""
+"""Shared fixtures: a local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
-import glob
-import os
-
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
@@ -37,15 +29,3 @@ def scratch(tmp_path_factory):
     return tmp_path_factory.mktemp("scratch")
 
 
-_DUCK: dict[str, duckdb.DuckDBPyConnection] = {}
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per Parquet table of ``folder``."""
-    if folder not in _DUCK:
-        con = duckdb.connect()
-        for f in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
-            name = os.path.basename(f)[: -len(".parquet")]
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{f}')")
-        _DUCK[folder] = con
-    return _DUCK[folder]

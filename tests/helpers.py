@@ -1,8 +1,12 @@
-"""Comparison helpers for the tests."""
+"""Helpers for the tests: the test-data folder, DuckDB views over it, row comparison."""
 
 from __future__ import annotations
 
 import decimal
+import glob
+import os
+
+import duckdb
 
 
 def _norm(v):
@@ -37,3 +41,21 @@ def assert_same(df, con, sql):
     missing = [r for r in expected if r not in have][:5]
     extra = [r for r in actual if r not in want][:5]
     raise AssertionError(f"missing={missing} extra={extra} ({len(actual)} vs {len(expected)} rows)")
+
+
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+_DUCK: dict[str, duckdb.DuckDBPyConnection] = {}
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with one view per Parquet table of ``folder``."""
+    if folder not in _DUCK:
+        con = duckdb.connect()
+        for f in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
+            name = os.path.basename(f)[: -len(".parquet")]
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{f}')")
+        _DUCK[folder] = con
+    return _DUCK[folder]

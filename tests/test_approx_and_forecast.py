@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from helpers import data_root
 from spokes.functions.money import total_due
 from spokes.operators import approx
 from spokes.sources.tables import SalesData

@@ -14,7 +14,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from helpers import data_root
 from spokes.jobs import entities as entity_jobs
 from spokes.sources.schemas import CUSTOMER_ACCOUNTS, ORDER_HEADERS
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from helpers import data_root
 from spokes.jobs import approx as approx_jobs
 from spokes.jobs import catalog as catalog_jobs
 from spokes.jobs import entities as entity_jobs

@@ -12,8 +12,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from conftest import data_root, duck
-from helpers import assert_same, rows_of
+from helpers import assert_same, data_root, duck, rows_of
 from spokes.jobs import entities as entity_jobs
 from spokes.sources.schemas import CUSTOMER_ACCOUNTS
 from spokes.sources.tables import SalesData
