@@ -66,8 +66,10 @@ class Measure:
     output_type: str = field(default="")
 
 
-def _count_distinct(col: str):
-    return {f"_n_{col}": (lambda: F.countDistinct(col), None)}
+def _count_keys(col: str):
+    """Distinct keys of a model table: every table holds one row per key, so a
+    plain count, which partial results can add up, gives the distinct count."""
+    return {f"_n_{col}": (lambda: F.count(col), lambda: F.sum(f"_n_{col}"))}
 
 
 def _sum(name: str, expr: Callable[[], Column]):
@@ -84,10 +86,10 @@ def _nonzero(name: str) -> Callable[[], Column]:
 
 MEASURES: dict[str, Measure] = {
     "customer_count": Measure(
-        "Customers", "customers", _count_distinct("CustomerID"), _nonzero("_n_CustomerID"), "bigint"
+        "Customers", "customers", _count_keys("CustomerID"), _nonzero("_n_CustomerID"), "bigint"
     ),
-    "product_count": Measure("Products", "products", _count_distinct("ProductID"), _nonzero("_n_ProductID"), "bigint"),
-    "order_count": Measure("Orders", "headers", _count_distinct("SalesOrderID"), _nonzero("_n_SalesOrderID"), "bigint"),
+    "product_count": Measure("Products", "products", _count_keys("ProductID"), _nonzero("_n_ProductID"), "bigint"),
+    "order_count": Measure("Orders", "headers", _count_keys("SalesOrderID"), _nonzero("_n_SalesOrderID"), "bigint"),
     "total_subtotal": Measure(
         "TotalSubTotal", "headers", _sum("_sub", lambda: F.col("SubTotal")), lambda: F.col("_sub"), "decimal(38,4)"
     ),

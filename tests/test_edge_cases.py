@@ -297,3 +297,15 @@ def test_validate_batch_rejects_or_quarantines(spark):
     good, bad, violations = integrity.validate_batch({"products": products}, "products", quarantine=True)
     assert [r.ProductID for r in good.collect()] == [1] and [r.ProductID for r in bad.collect()] == [2]
     assert [r.ConstraintName for r in violations.collect()] == ["ListPrice >= 0"]
+
+
+def test_latest_version_rules_agree(spark):
+    import os
+
+    from helpers import data_root, rows_of
+    from spokes.sources.tables import SalesData, current_rows, latest_by_window
+
+    d = SalesData(spark, os.path.join(data_root(), "odd"))
+    for table, key in (("order_headers", "SalesOrderID"), ("customer_accounts", "CustomerID")):
+        raw = d.raw(table)
+        assert rows_of(current_rows(raw, key)) == rows_of(latest_by_window(raw, key))
