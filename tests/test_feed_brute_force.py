@@ -1,6 +1,6 @@
 """The set-based feed jobs agree with applying the requests one at a time.
 
-The reference here is a plain Python loop over the requests in RequestID
+The yardstick here is a plain Python loop over the requests in RequestID
 order, holding the table in a dict: the way a database applies them.
 """
 
