@@ -309,3 +309,22 @@ def test_latest_version_rules_agree(spark):
     for table, key in (("order_headers", "SalesOrderID"), ("customer_accounts", "CustomerID")):
         raw = d.raw(table)
         assert rows_of(current_rows(raw, key)) == rows_of(latest_by_window(raw, key))
+
+
+def test_error_log_ids_and_text(spark):
+    violations = spark.createDataFrame(
+        [("products", "not_null:Name", "7"), ("order_lines", "fk:ProductID", "1|2"), ("products", "Weight > 0", "3")],
+        "TableName string, ConstraintName string, RowKey string",
+    )
+    log = integrity.log_errors(violations, dt.datetime(2026, 7, 1), "loader", first_id=5)
+    rows = sorted(log.collect(), key=lambda r: r.ErrorLogID)
+    assert [r.ErrorLogID for r in rows] == [5, 6, 7]
+    assert {r.UserName for r in rows} == {"loader"} and all("1|2" in r.ErrorMessage or r.ErrorProcedure == "products" for r in rows)
+    text = {r.ErrorLogID: r.ErrorText for r in integrity.format_errors(log).collect()}
+    assert text[5] == "Error 547, Severity 16, State 1, Procedure order_lines, Line 0"
+    nulls = spark.createDataFrame(
+        [(1, 50000, None, 1, None, 3, "m"), (2, 50000, 16, 1, None, 3, "m")],
+        "ErrorLogID long, ErrorNumber int, ErrorSeverity int, ErrorState int, ErrorProcedure string, ErrorLine int, ErrorMessage string",
+    )
+    got = {r.ErrorLogID: r.ErrorText for r in integrity.format_errors(nulls).collect()}
+    assert got == {1: None, 2: "Error 50000, Severity 16, State 1, Procedure -, Line 3"}
