@@ -147,3 +147,37 @@ def apply_line_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or work_dir(spark, "order_lines")
     write_table(new, f"{out}/order_lines")
     return spark.read.schema(ORDER_LINES.schema).parquet(f"{out}/order_lines")
+
+
+def _entity_table(d: SalesData, entity: str) -> DataFrame:
+    from spokes.sources.schemas import EXPOSED_ENTITIES
+
+    if entity not in EXPOSED_ENTITIES:
+        raise ValueError(f"entity {entity!r} is not exposed")
+    table = EXPOSED_ENTITIES[entity]
+    views = {
+        "customer_accounts": lambda: d.customers,
+        "order_headers": lambda: d.headers,
+        "order_lines": lambda: d.lines,
+        "account_addresses": lambda: d.account_addresses,
+    }
+    return views.get(table, lambda: d.raw(table))()
+
+
+def read_entity(
+    spark: SparkSession,
+    data_dir: str,
+    entity: str,
+    columns=None,
+    where=None,
+    order_by=None,
+    limit: int | None = None,
+) -> DataFrame:
+    """Extract rows of an exposed entity as the entity service would: current rows,
+    optional filter, order, limit and column list (password columns only when named)."""
+    from spokes.sources.schemas import EXPOSED_ENTITIES, SALES_TABLES
+
+    d = SalesData(spark, data_dir)
+    table = _entity_table(d, entity)
+    key = SALES_TABLES[EXPOSED_ENTITIES[entity]].primary_key
+    return cust.entity_read(table, key[0], columns, where, order_by or list(key), limit)

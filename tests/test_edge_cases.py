@@ -328,3 +328,22 @@ def test_error_log_ids_and_text(spark):
     )
     got = {r.ErrorLogID: r.ErrorText for r in integrity.format_errors(nulls).collect()}
     assert got == {1: None, 2: "Error 50000, Severity 16, State 1, Procedure -, Line 3"}
+
+
+def test_read_entity_by_email_ignoring_case(spark):
+    import os
+
+    import pytest
+
+    from helpers import data_root
+    from spokes.functions.text import ci_key
+    from spokes.jobs.entities import read_entity
+
+    folder = os.path.join(data_root(), "sf0.01")
+    first = read_entity(spark, folder, "Customers", where=F.col("EmailAddress").isNotNull(), limit=1).first()
+    shouted = F.lit(first.EmailAddress.upper() + "  ")
+    found = read_entity(spark, folder, "Customers", where=ci_key("EmailAddress") == ci_key(shouted))
+    assert first.CustomerID in [r.CustomerID for r in found.collect()]
+    assert "PasswordHash" not in found.columns
+    with pytest.raises(ValueError):
+        read_entity(spark, folder, "Address")
