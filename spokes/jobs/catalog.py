@@ -50,3 +50,8 @@ def materialize_product_descriptions(spark: SparkSession, data_dir: str, out_dir
     write_table(good.withColumn("culture_code", F.rtrim("Culture")), f"{out}/product_descriptions", ["culture_code"])
     write_table(bad, f"{out}/product_descriptions_violations")
     return spark.read.parquet(f"{out}/product_descriptions").select(*good.columns)
+
+
+def product_margin_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = SalesData(spark, data_dir)
+    return catalog.product_margin_by_category(d.products, d.categories)

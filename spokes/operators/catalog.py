@@ -313,3 +313,52 @@ SELECT c.Culture,
        CAST((SELECT count(*) FROM s WHERE s.ProductID NOT IN (SELECT ProductID FROM v WHERE v.Culture = c.Culture)) AS BIGINT) AS Missing
 FROM c
 """
+
+
+def product_margin_by_category(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """List price minus standard cost of the products still on sale, per direct category name.
+
+    On sale: no SellEndDate.  Names equal but for case and trailing blanks
+    form one group labelled by the smallest spelling; products without a
+    known category form the NULL group.  Margins are exact; the mean is
+    rounded once to 4 places, half away from zero.
+    """
+    from spokes.functions.money import rounded_mean
+    from spokes.functions.text import attach_label, ci_key, ranked_names, with_name_rank
+
+    named = categories.select("ProductCategoryID", ci_key("Name").alias("_key"), F.col("Name").alias("_name"))
+    ranks = ranked_names(named.select("_key", "_name"), "_key", "_name")
+    cats = with_name_rank(named, ranks, "_key", "_name").select("ProductCategoryID", "_key", "_name_rank")
+    on_sale = products.where(F.col("SellEndDate").isNull()).select(
+        "ProductID", "ProductCategoryID", (F.col("ListPrice") - F.col("StandardCost")).alias("_margin")
+    )
+    per_category = (
+        on_sale.join(cats, "ProductCategoryID", "left")
+        .groupBy("_key")
+        .agg(
+            F.min("_name_rank").alias("_name_rank"),
+            F.count(F.lit(1)).alias("Products"),
+            F.sum("_margin").alias("_sum"),
+            F.min("_margin").alias("MinMargin"),
+            F.max("_margin").alias("MaxMargin"),
+        )
+    )
+    return attach_label(per_category, ranks, "_key", "_name", label="Category").select(
+        "Category",
+        "Products",
+        rounded_mean("_sum", "Products", 4, 4).alias("AvgMargin"),
+        F.col("MinMargin").cast("decimal(20,4)").alias("MinMargin"),
+        F.col("MaxMargin").cast("decimal(20,4)").alias("MaxMargin"),
+    )
+
+
+PRODUCT_MARGIN_BY_CATEGORY_SQL = """
+WITH p AS (SELECT p.ProductID, p.ListPrice - p.StandardCost AS m, c.Name
+           FROM products p LEFT JOIN product_categories c ON c.ProductCategoryID = p.ProductCategoryID
+           WHERE p.SellEndDate IS NULL)
+SELECT min(Name) AS Category, CAST(count(*) AS BIGINT) AS Products,
+       CAST(CAST(sign(CAST(sum(m) * 10000 AS HUGEINT)) * ((2 * abs(CAST(sum(m) * 10000 AS HUGEINT)) + count(*))
+            // (2 * count(*))) AS DECIMAL(38,0)) / 10000 AS DECIMAL(38,4)) AS AvgMargin,
+       CAST(min(m) AS DECIMAL(20,4)) AS MinMargin, CAST(max(m) AS DECIMAL(20,4)) AS MaxMargin
+FROM p GROUP BY lower(rtrim(Name))
+"""
