@@ -70,3 +70,10 @@ def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     d = SalesData(spark, data_dir)
     return sales.order_reconciliation(d.headers, d.lines)
+
+
+def revenue_by_customer_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = SalesData(spark, data_dir)
+    return sales.revenue_by_customer_country(
+        d.raw("customer_accounts"), d.headers, d.raw("account_addresses"), d.raw("postal_addresses")
+    )

@@ -560,3 +560,64 @@ SELECT h.SalesOrderID, h.SubTotal,
 FROM h LEFT JOIN s ON s.SalesOrderID = h.SalesOrderID
 WHERE abs(h.SubTotal - coalesce(s.line_sum, 0)) >= 0.01
 """
+
+
+# --- revenue by the customer's own country -----------------------------------------
+MAIN_OFFICE = "Main Office"
+
+
+def revenue_by_customer_country(
+    customer_ids: DataFrame, headers: DataFrame, account_addresses: DataFrame, addresses: DataFrame
+) -> DataFrame:
+    """Customers, orders and total revenue per country of each customer's main office.
+
+    A customer's main office is its linked address with AddressType
+    'Main Office' (compared ignoring case and trailing blanks) of smallest
+    AddressID among those that exist.  Orders of unknown customers are
+    ignored; customers without a main office, or whose office has no
+    country, form the NULL group.  Countries compare ignoring case and
+    trailing blanks, labelled by the smallest spelling.
+    """
+    per_customer = headers.groupBy("CustomerID").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum(total_due()).alias("_rev")
+    ).join(customer_ids.select("CustomerID").distinct(), "CustomerID", "left_semi")
+    places = addresses.select("AddressID", ci_key("CountryRegion").alias("_key"), "CountryRegion").distinct()
+    offices = (
+        account_addresses.where(ci_key("AddressType") == ci_key(F.lit(MAIN_OFFICE)))
+        .select("CustomerID", "AddressID")
+        .join(places.select("AddressID"), "AddressID", "left_semi")
+        .groupBy("CustomerID")
+        .agg(F.min("AddressID").alias("AddressID"))
+    )
+    ranks = ranked_names(places, "_key", "CountryRegion")
+    located = offices.join(with_name_rank(places, ranks, "_key", "CountryRegion"), "AddressID").select(
+        "CustomerID", "_key", "_name_rank"
+    )
+    per_country = (
+        per_customer.join(located, "CustomerID", "left")
+        .groupBy("_key")
+        .agg(
+            F.min("_name_rank").alias("_name_rank"),
+            F.count(F.lit(1)).alias("Customers"),
+            F.sum("_orders").cast("bigint").alias("Orders"),
+            F.sum("_rev").cast("decimal(38,4)").alias("TotalRevenue"),
+        )
+    )
+    return attach_label(per_country, ranks, "_key", "CountryRegion").select(
+        "CountryRegion", "Customers", "Orders", "TotalRevenue"
+    )
+
+
+REVENUE_BY_CUSTOMER_COUNTRY_SQL = f"""
+WITH h AS ({CURRENT_HEADERS_SQL}),
+a AS (SELECT DISTINCT AddressID, CountryRegion FROM postal_addresses),
+o AS (SELECT CustomerID, min(AddressID) AS AddressID FROM account_addresses
+      WHERE lower(rtrim(AddressType)) = 'main office' AND AddressID IN (SELECT AddressID FROM a)
+      GROUP BY CustomerID),
+c AS (SELECT h.CustomerID, count(*) AS n, sum(h.SubTotal + h.TaxAmt + h.Freight) AS r FROM h
+      WHERE h.CustomerID IN (SELECT CustomerID FROM customer_accounts) GROUP BY h.CustomerID)
+SELECT min(a.CountryRegion) AS CountryRegion, CAST(count(*) AS BIGINT) AS Customers,
+       CAST(sum(c.n) AS BIGINT) AS Orders, CAST(sum(c.r) AS DECIMAL(38,4)) AS TotalRevenue
+FROM c LEFT JOIN o ON o.CustomerID = c.CustomerID LEFT JOIN a ON a.AddressID = o.AddressID
+GROUP BY lower(rtrim(a.CountryRegion))
+"""
