@@ -9,9 +9,9 @@ touches, lines get the month of their order date, and the two meet on the
 month; the exact date and quantity conditions are then a filter.  Each
 line only meets the offers active in its own month.
 
-The expanded offers are broadcast when their number is below a checked
-bound.  Beyond it they are shuffled, and lines and offers are additionally
-spread over ``salt`` sub-keys per month, so a busy month is not one task.
+The expanded offers are spread over ``salt`` sub-keys per month so a busy
+month is not one task; adaptive execution broadcasts them instead when
+their measured size is under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_OFFER_MONTHS = 200_000
+# ids are ints, so MAX_ID - id lies in [0, 2^32) and fits below ID_SPAN
+MAX_ID = 2_147_483_647
+ID_SPAN = 10**10
 
 
 def _month_index(ts: F.Column) -> F.Column:
@@ -57,28 +59,36 @@ def offer_eligible_lines(offers: DataFrame, lines: DataFrame, headers: DataFrame
         headers.select("SalesOrderID", "OrderDate"), "SalesOrderID"
     )
     pairs = dated.select("OrderDate", "OrderQty").distinct().withColumn("_month", _month_index(F.col("OrderDate")))
-    months = offer_months(offers)
-    n_months = months.count()
-    if n_months <= BROADCAST_OFFER_MONTHS:
-        candidates = pairs.join(F.broadcast(months), "_month")
-    else:
-        salted_offers = months.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-        salted_pairs = pairs.withColumn("_salt", F.pmod(F.hash("OrderDate", "OrderQty"), F.lit(salt)))
-        candidates = salted_pairs.join(salted_offers, ["_month", "_salt"])
+    # Offers meet pairs on (month, salt): every offer-month is copied to each
+    # salt and every pair hashed to one, so a busy month is spread over
+    # `salt` tasks.  Adaptive execution measures the offer side once it is
+    # materialized and broadcasts it when it is under the broadcast threshold
+    # -- a size checked at run time, not assumed.
+    months = offer_months(offers).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+    salted_pairs = pairs.withColumn("_salt", F.pmod(F.hash("OrderDate", "OrderQty"), F.lit(salt)))
+    candidates = salted_pairs.join(months, ["_month", "_salt"])
     fitting = candidates.where(
         (F.col("StartDate") <= F.col("OrderDate"))
         & (F.col("OrderDate") <= F.col("EndDate"))
         & (F.col("OrderQty") >= F.col("_min"))
         & (F.col("_max").isNull() | (F.col("OrderQty") <= F.col("_max")))
     )
+    # best offer = highest DiscountPct, then lowest id, packed into one exact
+    # integer (percent in 1/10000 units, then the id reversed) so that a plain
+    # max -- a hash aggregation -- finds it
+    pct_units = (F.col("DiscountPct") * F.lit(10_000)).cast("decimal(38,0)")
+    reversed_id = F.lit(MAX_ID) - F.col("SpecialOfferID").cast("bigint")
+    rank_key = (pct_units * F.lit(ID_SPAN).cast("decimal(11,0)") + reversed_id).cast("decimal(38,0)")
     best = fitting.groupBy("OrderDate", "OrderQty").agg(
-        F.max(F.struct(F.col("DiscountPct"), (-F.col("SpecialOfferID")).alias("_neg_id"))).alias("_best"),
+        F.max(rank_key).alias("_best"),
         F.count(F.lit(1)).alias("FittingOffers"),
     )
+    best_units = F.floor(F.col("_best") / F.lit(ID_SPAN)).cast("decimal(38,0)")
+    best_id = F.lit(MAX_ID) - (F.col("_best") - best_units * F.lit(ID_SPAN))
     return dated.join(best, ["OrderDate", "OrderQty"]).select(
         "SalesOrderDetailID",
-        (-F.col("_best._neg_id")).cast("int").alias("SpecialOfferID"),
-        F.col("_best.DiscountPct").alias("DiscountPct"),
+        best_id.cast("int").alias("SpecialOfferID"),
+        (best_units / F.lit(10_000)).cast("decimal(10,4)").alias("DiscountPct"),
         "FittingOffers",
     )
 

@@ -347,3 +347,24 @@ def test_read_entity_by_email_ignoring_case(spark):
     assert "PasswordHash" not in found.columns
     with pytest.raises(ValueError):
         read_entity(spark, folder, "Address")
+
+
+def test_best_offer_ties_go_to_lowest_id(spark):
+    from spokes.operators.offers import offer_eligible_lines
+    from spokes.sources.schemas import OFFERS
+
+    def offer(i, pct, lo=None, hi=None):
+        values = dict.fromkeys(OFFERS.column_names)
+        values.update(SpecialOfferID=i, DiscountPct=D(pct), StartDate=dt.datetime(2024, 1, 1),
+                      EndDate=dt.datetime(2024, 3, 31), MinQty=lo, MaxQty=hi)
+        return tuple(values[c] for c in OFFERS.column_names)
+
+    offers = spark.createDataFrame(
+        [offer(7, "0.1000"), offer(3, "0.1000"), offer(9, "0.0500"), offer(5, "0.4000", 10, 20), offer(6, "0")], OFFERS.schema
+    )
+    lines = spark.createDataFrame([(1, 100, 1), (2, 100, 15), (3, 101, 1)], "SalesOrderDetailID long, SalesOrderID long, OrderQty smallint")
+    headers = spark.createDataFrame(
+        [(100, dt.datetime(2024, 3, 31)), (101, dt.datetime(2024, 3, 31, 10))], "SalesOrderID long, OrderDate timestamp_ntz"
+    )
+    got = {r.SalesOrderDetailID: (r.SpecialOfferID, r.DiscountPct, r.FittingOffers) for r in offer_eligible_lines(offers, lines, headers).collect()}
+    assert got == {1: (3, D("0.1000"), 3), 2: (5, D("0.4000"), 4)}
