@@ -104,3 +104,35 @@ def test_customer_requests_with_late_lower_ids(spark, scratch):
     result = streams.customer_requests(spark, feed, d.customers, blockers, root)
     batch = entity_jobs.apply_customer_requests(spark, os.path.join(data_root(), FOLDER))
     assert _customer_rows(result) == _customer_rows(batch)
+
+
+def test_stream_never_reuses_a_deleted_new_key(spark, scratch):
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1)
+    start = spark.createDataFrame(
+        [(1, False, None, "Ann", None, "Lee", None, None, None, None, None, "h", "s", "g1", t)], CUSTOMER_ACCOUNTS.schema
+    )
+    blocked = spark.createDataFrame([], "CustomerID long")
+    # made-up sign-ups: request 1 creates customer 2, request 2 deletes it, request 3 signs up again
+    first = [
+        (1, "Customers", "create", None, '{"FirstName": "Bo", "PasswordHash": "h", "PasswordSalt": "s"}', t, t, "app"),
+        (2, "Customers", "delete", 2, None, t, t, "app"),
+    ]
+    second = [(3, "Customers", "create", None, '{"FirstName": "Cy", "PasswordHash": "h", "PasswordSalt": "s"}', t, t, "app")]
+    feed, root = str(scratch / "reuse_feed"), str(scratch / "reuse_state")
+    os.makedirs(feed, exist_ok=True)
+    schema = pa.schema(
+        [("RequestID", pa.int64()), ("Entity", pa.string()), ("Action", pa.string()), ("KeyValue", pa.int64()),
+         ("Body", pa.string()), ("SentAt", pa.timestamp("us")), ("ReceivedAt", pa.timestamp("us")), ("ClientName", pa.string())]
+    )
+
+    def write(rows, name):
+        cols = list(zip(*rows))
+        pq.write_table(pa.table([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema), os.path.join(feed, name))
+
+    write(first, "a.parquet")
+    streams.customer_requests(spark, feed, start, blocked, root)
+    write(second, "b.parquet")
+    result = streams.customer_requests(spark, feed, start, blocked, root)
+    assert sorted((r.CustomerID, r.FirstName) for r in result.collect()) == [(1, "Ann"), (3, "Cy")]
