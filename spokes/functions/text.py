@@ -76,3 +76,16 @@ def attach_label(agg, ranked, key: str, name: str, rank: str = "_name_rank", lab
     return agg.join(
         r, F.col(key).eqNullSafe(F.col("_lb_key")) & (F.col(rank) == F.col("_lb_rank")), "left"
     ).drop("_lb_key", "_lb_rank")
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive datetime (or ISO text).
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    import datetime as dt
+
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")

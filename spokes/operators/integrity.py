@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.functions.text import ci_key, row_key
+from spokes.functions.text import ci_key, row_key, wall_clock
 from spokes.operators.keys import assign_ids
 from spokes.sources.schemas import ERROR_LOG, SALES_TABLES, TableSpec
 
@@ -295,7 +295,7 @@ def log_errors(violations: DataFrame, now: dt.datetime, user: str, first_id: int
     Rows without an error number are skipped, as the logging procedure does.
     """
     entries = violations.select(
-        F.lit(now).cast("timestamp_ntz").alias("ErrorTime"),
+        wall_clock(now).alias("ErrorTime"),
         F.lit(user).alias("UserName"),
         _error_number(F.col("ConstraintName")).cast("int").alias("ErrorNumber"),
         F.lit(16).cast("int").alias("ErrorSeverity"),

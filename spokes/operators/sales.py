@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spokes.functions.money import line_total, round_half_away, rounded_mean, total_due
 from spokes.functions.status import order_status_text as status_text_col
-from spokes.functions.text import attach_label, ci_key, concat_null, ranked_names, with_name_rank
+from spokes.functions.text import attach_label, ci_key, concat_null, ranked_names, wall_clock, with_name_rank
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
 
@@ -40,9 +40,7 @@ LINE_TOTAL_SQL = (
 
 
 def _ts(value) -> F.Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return wall_clock(value)
 
 
 # --- top customers ------------------------------------------------------------
