@@ -64,12 +64,12 @@ def late_shipments(spark: SparkSession, data_dir: str, as_of=sales.DEFAULT_AS_OF
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     d = SalesData(spark, data_dir)
-    return sales.monthly_category_revenue(d.headers, d.lines, d.products, d.categories)
+    return sales.monthly_category_revenue(d.headers, d.lines_by_order, d.products, d.categories)
 
 
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     d = SalesData(spark, data_dir)
-    return sales.order_reconciliation(d.headers, d.lines)
+    return sales.order_reconciliation(d.headers, d.lines_by_order)
 
 
 def revenue_by_customer_country(spark: SparkSession, data_dir: str) -> DataFrame:

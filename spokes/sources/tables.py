@@ -98,6 +98,17 @@ class SalesData:
     def lines(self) -> DataFrame:
         return once(self.raw("order_lines"), "SalesOrderDetailID")
 
+    @property
+    def lines_by_order(self) -> DataFrame:
+        """Order lines with repeats removed, hash-partitioned by SalesOrderID.
+
+        Copies of a line share SalesOrderID as well, so de-duplicating on
+        (SalesOrderID, SalesOrderDetailID) after one shuffle by SalesOrderID
+        leaves the lines already placed for joins and aggregations by order:
+        one shuffle of the largest table instead of two.
+        """
+        return self.raw("order_lines").repartition("SalesOrderID").dropDuplicates(["SalesOrderID", "SalesOrderDetailID"])
+
     @property
     def addresses(self) -> DataFrame:
         return once(self.raw("postal_addresses"), "AddressID")
