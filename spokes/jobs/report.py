@@ -12,7 +12,7 @@ from spokes.sources.tables import SalesData
 def report_model(spark: SparkSession, data_dir: str) -> ReportModel:
     """The report model over current customers and orders and de-duplicated lines."""
     d = SalesData(spark, data_dir)
-    return ReportModel(d.customers, d.products, d.categories, d.headers, d.lines)
+    return ReportModel(d.customers, d.products, d.categories, d.headers, d.lines_by_order)
 
 
 def _measure(name: str):
