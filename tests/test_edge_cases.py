@@ -368,3 +368,24 @@ def test_best_offer_ties_go_to_lowest_id(spark):
     )
     got = {r.SalesOrderDetailID: (r.SpecialOfferID, r.DiscountPct, r.FittingOffers) for r in offer_eligible_lines(offers, lines, headers).collect()}
     assert got == {1: (3, D("0.1000"), 3), 2: (5, D("0.4000"), 4)}
+
+
+def test_rounded_mean_matches_decimal_arithmetic(spark):
+    import random
+    from decimal import ROUND_HALF_UP, localcontext
+
+    rng = random.Random(7)
+    rows = []
+    for _ in range(3000):
+        n = rng.choice([1, 2, 3, 7, 9, 1000, 123457])
+        units = rng.randint(-10**12, 10**12)
+        # include exact ties: totals that make the mean end in 5 at the next place
+        if rng.random() < 0.2:
+            units = n * (rng.randint(-10**6, 10**6) * 100 + 50)
+        rows.append((D(units).scaleb(-4), n))
+    df = spark.createDataFrame(rows, "s decimal(38,4), n long")
+    got = [r[0] for r in df.select(rounded_mean("s", "n", 4, 2)).collect()]
+    with localcontext() as ctx:
+        ctx.prec = 80  # enough digits that the quotient itself is exact before the one rounding
+        want = [(s / n).quantize(D("0.01"), rounding=ROUND_HALF_UP) for s, n in rows]
+    assert got == want, [(r, g, w) for r, g, w in zip(rows, got, want) if g != w][:3]
