@@ -386,6 +386,6 @@ def test_rounded_mean_matches_decimal_arithmetic(spark):
     df = spark.createDataFrame(rows, "s decimal(38,4), n long")
     got = [r[0] for r in df.select(rounded_mean("s", "n", 4, 2)).collect()]
     with localcontext() as ctx:
-        ctx.prec = 80  # enough digits that the quotient itself is exact before the one rounding
+        ctx.prec = 80  # far more digits than any tie needs, so the one rounding decides
         want = [(s / n).quantize(D("0.01"), rounding=ROUND_HALF_UP) for s, n in rows]
     assert got == want, [(r, g, w) for r, g, w in zip(rows, got, want) if g != w][:3]
