@@ -41,8 +41,9 @@ def description_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_product_descriptions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the description view partitioned by culture, violations apart.
 
-    The whole table is rewritten on each refresh.  Partition folders use the
-    culture code without its padding; the stored rows keep the padded code.
+    Each refresh writes the whole table anew into its own folder (nothing is
+    updated in place).  Partition folders use the culture code without its
+    padding; the stored rows keep the padded code.
     """
     out = out_dir or work_dir(spark, "product_descriptions")
     view = product_descriptions(spark, data_dir)

@@ -83,7 +83,7 @@ def log_validation_errors(
         first = 1
     violations = integrity.violations_for_log(raw_tables(spark, data_dir, LOGGED_TABLES))
     entries = integrity.log_errors(violations, now, user, first)
-    write_table(entries, f"{log_path}/batch={first}", mode="overwrite")
+    write_table(entries, f"{log_path}/batch={first}")
     return spark.read.parquet(f"{log_path}/batch={first}").select(*ERROR_LOG.column_names)
 
 

@@ -5,9 +5,10 @@ rows the table should hold -- the latest version of each key, or one copy
 of each repeated row -- and writes the typed table.  Constraint breaches
 are kept as they are; the integrity jobs report them.
 
-The write replaces the target folder and Spark's committer publishes files
-only when the job succeeds, so rerunning a load after a stop leaves the
-same table, never a partial or doubled one.
+Each load writes a new folder (see :mod:`spokes.sources.writers`) and
+Spark's committer publishes files only when the write succeeds, so a load
+stopped midway leaves nothing readable and a rerun writes the same table,
+never a partial or doubled one.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ def load_orders_bucketed(
     lines = once(read_table(spark, data_dir, ORDER_LINES), "SalesOrderDetailID")
     for df, name in ((headers, headers_table), (lines, lines_table)):
         (
-            df.write.mode("overwrite")
+            df.write.mode("errorifexists")
             .format("parquet")
             .bucketBy(buckets, "SalesOrderID")
             .sortBy("SalesOrderID")

@@ -1,11 +1,13 @@
 """Writing tables durably.
 
 Jobs that change data compute the new state of a table as a DataFrame and
-write it whole to a folder (Parquet has no in-place UPDATE or DELETE).
-Writes overwrite the target, and Spark's file committer publishes the
-files only when the whole job has succeeded, so rerunning a job after a
-failure produces the same table with no partial or duplicated files.
-Reading the written folder back also cuts the lineage of what follows.
+write it whole to a new folder (Parquet has no in-place UPDATE or DELETE).
+Writing never removes anything: by default the target must not exist yet
+(jobs write into a fresh folder per run), and Spark's file committer
+publishes the files only when the whole write has succeeded, so a failed
+run leaves no readable partial table and a rerun writes the same table
+again.  Reading the written folder back also cuts the lineage of what
+follows.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ def write_table(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
@@ -36,7 +38,7 @@ def read_written(spark, path: str, spec: TableSpec | None = None) -> DataFrame:
     return reader.parquet(path)
 
 
-def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
+def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` to ``path`` and return the written table, columns in ``df``'s order."""
     write_table(df, path, partition_by, mode)
     return df.sparkSession.read.parquet(path).select(*df.columns)
