@@ -32,8 +32,8 @@ from spokes.sources.writers import write_and_read
 #: Counters of the sketch that orders shingles by frequency, and the pieces it travels in.
 SLOTS, PIECES = 1 << 20, 64
 
-#: Leader rounds go on while the pairs left outnumber the bucket entries this many times.
-PAIRS_PER_ENTRY = 4
+#: Size of the filter that keeps unwanted texts out of a shuffle.
+FILTER_BYTES = 1 << 20
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +109,8 @@ def _frequencies(described: DataFrame) -> np.ndarray:
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], frequency, percent: int) -> Iterator[pa.RecordBatch]:
-    """Per group of equal prefix and size: its prefix shingles, and the distinct sets in it (shingle null)."""
+    """Per group of equal prefix and size: (prefix shingle, group, minus the number of
+    shingles before it), and (group, class, set size) of the sets in it."""
     rank = np.minimum(frequency.value, 2**24 - 1).astype(np.uint64)
     seen: set[int] = set()
     for batch in batches:
@@ -128,44 +129,80 @@ def _prefixes(batches: Iterator[pa.RecordBatch], frequency, percent: int) -> Ite
             new_set = [s > 0 and k not in seen and not seen.add(k) for k, s in zip(key.tolist(), size.tolist(), strict=True)]
             new_group = np.array([n and g not in seen and not seen.add(g) for n, g in zip(new_set, group.tolist(), strict=True)], bool)
             sets, rows = np.flatnonzero(new_set), np.flatnonzero(new_group[text])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.chunked_array([pa.array(values[rows].view(np.int64)), pa.nulls(len(sets), pa.int64())]).combine_chunks(),
-                    pa.array(np.concatenate([group[text[rows]], group[sets]])),
-                    pa.chunked_array([pa.nulls(len(rows), pa.int64()), pa.array(key[sets])]).combine_chunks(),
-                    pa.array(np.concatenate([size[text[rows]], size[sets]])),
-                ],
-                ["shingle", "group", "class", "n"],
-            )
-
-
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            prefix_of, ahead = text[rows], -place[head][rows]
+            columns = np.concatenate([values[rows].view(np.int64), group[sets]]), np.concatenate([group[prefix_of], key[sets]]), np.concatenate([ahead, size[sets]]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "value", "n"])
+
+
+def _compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs whose two texts' whole sets overlap enough."""
     for batch in batches:
-        for lo, hi, data, offsets in text_slices(batch.column("text")):
-            text, values = shingle_sets(data, offsets)
-            ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=hi - lo))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("class").slice(lo, hi - lo), pa.ListArray.from_arrays(ends, values.view(np.int64))], ["class", "shingles"])
+        sides = []
+        for column in (batch.column("a_text"), batch.column("b_text")):
+            parts = [(lo, *shingle_sets(data, offsets)) for lo, _, data, offsets in text_slices(column)]
+            sides.append((np.concatenate([t + lo for lo, t, _ in parts]), np.concatenate([v for _, _, v in parts])))
+        apart = mix(np.arange(1, batch.num_rows + 1, dtype=np.uint64))  # keeps the shingles of different pairs apart
+        (one, x), (two, y) = sides
+        both = np.concatenate([one, two])
+        order = np.argsort(keys := mix(np.concatenate([x, y])) ^ apart[both])
+        twice = order[1:][keys[order[1:]] == keys[order[:-1]]]
+        shared = np.bincount(both[twice], minlength=batch.num_rows)
+        total = np.bincount(both, minlength=batch.num_rows) - shared
+        yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= percent * total))
+
+
+def _marked(batches: Iterator[pa.RecordBatch], bits) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        place = mix(batch.column("doc_id").fill_null(0).to_numpy().astype(np.uint64)) & np.uint64(8 * FILTER_BYTES - 1)
+        found = bits.value[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1
+        yield batch.filter(pa.array(found.astype(bool)))
+
+
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    bits = np.zeros(8 * FILTER_BYTES, bool)
+    for batch in batches:
+        bits[(mix(batch.column("doc_id").to_numpy().astype(np.uint64)) & np.uint64(8 * FILTER_BYTES - 1)).astype(np.int64)] = True
+    used = np.packbits(bits, bitorder="little").view(np.int64)
+    at = np.flatnonzero(used)
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(used[at])], ["at", "bits"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets overlap by ``percent`` or more."""
-    one, two = (sets.select(F.col("class").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    return pairs.join(one, "a").join(two, "b").where(100 * shared >= percent * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b")
+def _texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``class`` and ``text`` of the ``chosen`` documents; most others are dropped before the shuffle."""
+    rows = chosen.select("doc_id").mapInArrow(_marks, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BYTES // 8, np.int64)
+    bits[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(bits.view(np.uint8))
+    return docs.mapInArrow(functools.partial(_marked, bits=shared), "doc_id long, text string").join(chosen, "doc_id").select("class", "text").dropDuplicates(["class"])
+
+
+def _likely(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share enough of their prefixes to overlap enough as a whole.
+
+    ``shared`` has a row for every prefix shingle of a pair.  Of two prefixes,
+    the one that ends first in the common order has all its shared shingles
+    in the other, so the rest of its set bounds what else the two can share.
+    """
+    rest = lambda n: F.floor((percent * F.col(n) + 99) / 100) - 1
+    counted = shared.groupBy("a", "b").agg(F.sum("shingles").alias("shingles"), F.max("a_n").alias("a_n"), F.max("b_n").alias("b_n"))
+    most = F.col("shingles") + F.greatest(rest("a_n"), rest("b_n"))
+    return counted.where((100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b")
 
 
 def _entries(docs: DataFrame, frequency: np.ndarray, percent: int, store) -> DataFrame:
-    """``bucket``, ``class``, ``n``: the distinct sets that share a prefix shingle or a whole prefix."""
+    """``bucket``, ``class``, ``n``, ``place``, ``shingles``: the distinct sets that share a prefix shingle or a whole prefix.
+
+    ``place`` is the number of shingles before the shared one; ``shingles``
+    says how many a bucket stands for: 1, or the set's size.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequency)
-    rows = docs.mapInArrow(functools.partial(_prefixes, frequency=shared, percent=percent), "shingle long, group long, class long, n long")
-    # prefix rows and members part ways only after one shuffle: members gather by group, prefixes by shingle
-    rows = rows.withColumn("bucket", F.coalesce("shingle", "group"))
-    bucket = Window.partitionBy("bucket", F.col("shingle").isNull())
-    key = F.coalesce("class", "group")
-    met = store(rows.withColumn("several", F.min(key).over(bucket) < F.max(key).over(bucket)).where("several OR shingle IS NULL"))
-    members = met.where("shingle IS NULL").select("group", "class", "n", "several").distinct()
-    by_shingle = met.where("shingle IS NOT NULL").select("bucket", "group").distinct().join(members.drop("several"), "group").select("bucket", "class", "n")
-    return store(by_shingle.union(members.where("several").select("group", "class", "n")).distinct())
+    rows = docs.mapInArrow(functools.partial(_prefixes, frequency=shared, percent=percent), "bucket long, value long, n int")
+    # one shuffle serves both: groups meet by prefix shingle, sets by group
+    bucket = Window.partitionBy("bucket", F.col("n") > 0)
+    met = store(rows.withColumn("several", F.min("value").over(bucket) < F.max("value").over(bucket)).where("several OR n > 0"))
+    members = met.where("n > 0").select(F.col("bucket").alias("group"), F.col("value").alias("class"), "n", "several").distinct()
+    by_shingle = met.where("n <= 0").select("bucket", F.col("value").alias("group"), (-F.col("n")).alias("place")).distinct().join(members, "group").select("bucket", "class", "n", "place", F.lit(1).alias("shingles"))
+    return store(by_shingle.union(members.where("several").select("group", "class", "n", F.lit(0), "n")))
 
 
 def link(docs: DataFrame, percent: int = 75) -> tuple[DataFrame, DataFrame]:
@@ -181,33 +218,39 @@ def link(docs: DataFrame, percent: int = 75) -> tuple[DataFrame, DataFrame]:
     described = store(docs.mapInArrow(_describe, "doc_id long, n_shingles long, class long, piece int, counts binary"))
     texts = described.where("piece IS NULL").select("doc_id", "n_shingles", "class")
     entries = _entries(docs, _frequencies(described), percent, store)
+    first = store(texts.where("doc_id IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id")))
 
-    wanted = entries.select("class").distinct()
-    chosen = texts.where("doc_id IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id")).join(wanted, "class")
-    sets = store(docs.join(chosen, "doc_id").select("class", "text").mapInArrow(_sets, "class long, shingles array<long>").dropDuplicates(["class"]))
-
-    links, turn = spark.createDataFrame([], "a long, b long"), 0
+    # sets whose first shared shingle this is share none before it, on either side
+    near = F.expr(f"{100 + percent} * least(a.n - a.place, b.n - b.place) >= {percent} * (a.n + b.n)")
+    links, turn, before = spark.createDataFrame([], "a long, b long"), 0, float("inf")
     state = entries.withColumn("component", F.col("class"))
     while True:
         per_bucket = state.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("connected"))
-        left, rows = per_bucket.where("all * all > connected").agg(F.sum((F.col("all") * F.col("all") - F.col("connected")) / 2), F.sum("all")).first()
+        left = per_bucket.agg(F.sum((F.col("all") * F.col("all") - F.col("connected")) / 2)).first()[0]
         if not left:
             return texts, links
-        last = left <= PAIRS_PER_ENTRY * rows
+        # leaders pay as long as each turn connects a quarter of what was left
+        last = left > 0.75 * before
         a, b = state.alias("a"), state.alias("b")
-        if not last:  # another leader each turn: the smallest class once its bits are flipped
+        if last:
+            met = a.join(b, F.expr("a.bucket = b.bucket AND a.component < b.component") & near)
+        else:  # another leader each turn: the smallest class once its bits are flipped
             flip = F.lit((0x5DEECE66D * turn * 0x9E3779B9) & (2**62 - 1))
             leader = state.groupBy("bucket").agg(F.min(F.col("class").bitwiseXOR(flip)).bitwiseXOR(flip).alias("class"))
-            a = store(state.join(leader, ["bucket", "class"])).alias("a")
-        near = F.expr(f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)")
-        apart = F.expr("a.component < b.component" if last else "a.component <> b.component")
-        pairs = a.join(b, F.expr("a.bucket = b.bucket") & apart & near).select(F.least("a.class", "b.class").alias("a"), F.greatest("a.class", "b.class").alias("b")).distinct()
-        links = store(links.union(_verified(pairs, sets, percent)))
+            met = store(state.join(leader, ["bucket", "class"])).alias("a").join(b, F.expr("a.bucket = b.bucket AND a.component <> b.component") & near)
+        pairs = met.select(F.col("a.class").alias("one"), F.col("b.class").alias("two")).distinct()
+        met = pairs.join(a, F.expr("one = a.class")).join(b, F.expr("two = b.class AND a.bucket = b.bucket"))
+        likely = store(_likely(met.selectExpr("a.class AS a", "b.class AS b", "a.n AS a_n", "b.n AS b_n", "a.shingles AS shingles"), percent))
+        wanted = likely.select(F.col("a").alias("class")).union(likely.select("b")).distinct()
+        whole = store(_texts(docs, first.join(wanted, "class")))
+        one, two = (whole.select(F.col("class").alias(c), F.col("text").alias(f"{c}_text")) for c in "ab")
+        found = likely.join(one, "a").join(two, "b").mapInArrow(functools.partial(_compared, percent=percent), "a long, b long")
+        links = store(links.union(found))
         if last:
             return texts, links
         found = connected(links).withColumnRenamed("node", "class")
-        state = store(entries.join(found, "class", "left").select("bucket", "class", "n", F.coalesce("component", "class").alias("component")))
-        turn += 1
+        state = store(entries.join(found, "class", "left").select(*entries.columns, F.coalesce("component", "class").alias("component")))
+        turn, before = turn + 1, left
 
 
 def components(docs: DataFrame, percent: int = 75) -> DataFrame:
