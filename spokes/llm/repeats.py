@@ -34,7 +34,7 @@ from spokes.sources.writers import write_and_read
 ANCHOR_BYTES = 32
 
 #: Bytes whose suffixes one task sorts at a time.
-SORTED_BYTES = 2 << 20
+SORTED_BYTES = 1 << 20
 
 _STEP = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
@@ -87,29 +87,36 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_arrays([*columns, pa.array([data[s : s + n + length - 1] for _, _, s, n in rows], pa.binary())], ["anchor", "doc_id", "start", "strings", "bytes"])
 
 
+def _ranked(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order by both numbers, then place, and the rank of every pair of numbers."""
+    n = len(first)
+    bits = np.uint64(max(n, 256).bit_length())
+    if 3 * bits <= 64:  # one sort of plain numbers that hold all three
+        packed = np.sort((first << (bits + bits)) | (second << bits) | np.arange(n, dtype=np.uint64))
+        order, pairs = (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), packed >> bits
+        differ = pairs[1:] != pairs[:-1]
+    else:
+        order = np.lexsort((second, first))
+        differ = (first[order[1:]] != first[order[:-1]]) | (second[order[1:]] != second[order[:-1]])
+    rank = np.empty(n, np.uint64)
+    rank[order] = np.concatenate([[1], 1 + np.cumsum(differ)])
+    return order, rank
+
+
 def sorted_suffixes(symbols: np.ndarray, left: np.ndarray) -> np.ndarray:
     """Suffix array of texts end to end, each closed by a 0; ``left``: symbols up to the text's 0.
 
     The closing symbols count as different, in their order.
     """
-    n, width = len(symbols), 7
-    padded = np.concatenate([symbols, np.zeros(width, symbols.dtype)]).astype(np.uint64)
-    key = np.zeros(n, np.uint64)
-    for k in range(width):
-        key = (key << np.uint64(9)) | np.where(left > k, padded[k : k + n], 0)
-    longest = int(left.max(initial=0))
-    while True:
-        order = np.argsort(key)
-        new = np.ones(n, np.int64)
-        new[1:] = key[order[1:]] != key[order[:-1]]
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(new)
-        if width > longest:
-            return np.argsort((rank << np.uint64(32)) | np.arange(n, dtype=np.uint64))
-        ahead = np.zeros(n, np.uint64)
-        ahead[: n - width] = rank[width:]
-        key = (rank << np.uint64(32)) | np.where(left >= width, ahead, 0)
+    width, none = 2, np.zeros(len(symbols), np.uint64)
+    second = np.where(left > 0, np.append(symbols[1:], 0), 0)
+    order, rank = _ranked(symbols.astype(np.uint64), second.astype(np.uint64))
+    while width <= left.max():
+        ahead = none.copy()
+        ahead[:-width] = rank[width:]
+        order, rank = _ranked(rank, np.where(left >= width, ahead, none))
         width *= 2
+    return order
 
 
 def new_strings(symbols: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
@@ -133,14 +140,13 @@ def new_strings(symbols: np.ndarray, suffixes: np.ndarray, length: int) -> np.nd
     differs = symbols[suffixes] == 0  # they share nothing with the one before
     differs[target[previous < 0]] = True
     open_ = previous >= 0
-    here, previous, target = by_symbol[open_], previous[open_], target[open_]
-    for _ in range(1, length):
-        total = np.cumsum(differs)
+    here, previous, target = (x[open_].astype(np.int32) for x in (by_symbol, previous, target))
+    for shared in range(1, length):
+        total = np.cumsum(differs, dtype=np.int32)
         found = total[here] > total[previous]
         differs[target[found]] = True
-        here, previous, target = here[~found], previous[~found], target[~found]
-        if not found.any():
-            break
+        if shared % 8 == 0:  # drop what is settled; until then it is found again, to no effect
+            here, previous, target = here[~found], previous[~found], target[~found]
     return differs
 
 
