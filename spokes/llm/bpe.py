@@ -46,25 +46,30 @@ class _Positions(dict):
 
 def _block(ids: list, counts: list[int], codes: list[np.ndarray], words: _Positions) -> pa.RecordBatch:
     # planes of low and high bytes compress better than whole numbers
-    flat = np.concatenate([*codes, np.zeros(0, np.uint32)]).astype(np.uint32)
+    flat = np.concatenate([*codes, np.zeros(0, np.uint32)])
+    # and so do small numbers for frequent words
+    frequent = np.argsort(-np.bincount(flat, minlength=len(words)), kind="stable")
+    place = np.empty(len(words), np.uint32)
+    place[frequent] = np.arange(len(words), dtype=np.uint32)
+    flat, listed = place[flat], np.array([*words, None], object)[frequent].tolist()
     planes = np.ascontiguousarray(flat.view(np.uint8).reshape(-1, 4).T).tobytes()
-    packed = pa.compress(planes, codec="zstd", asbytes=True) if planes else b""
+    packed = pa.Codec("zstd", compression_level=3).compress(planes, asbytes=True) if planes else b""
     digest = hashlib.blake2b(packed, digest_size=8)
-    digest.update("\0".join(words).encode())
+    digest.update("\0".join(listed).encode())
     return pa.RecordBatch.from_pydict(
         {
             "block": [int.from_bytes(digest.digest(), "big", signed=True)],
             "ids": pa.array([ids], pa.list_(pa.int64())),
             "counts": pa.array([counts], pa.list_(pa.int32())),
             "codes": pa.array([packed], pa.binary()),
-            "words": pa.array([list(words)], pa.list_(pa.string())),
+            "words": pa.array([listed], pa.list_(pa.string())),
         }
     )
 
 
-def _split(batches: Iterator[pa.RecordBatch], definition: str, block_chars: int) -> Iterator[pa.RecordBatch]:
+def _split(batches: Iterator[pa.RecordBatch], special: regex.Pattern | None, block_chars: int) -> Iterator[pa.RecordBatch]:
     """One row per block: text ids, words per text, their positions and the distinct words."""
-    special, find = load(definition).special, regex.compile(WORD_PATTERN).findall
+    find = regex.compile(WORD_PATTERN).findall
     state = ids, counts, codes, words = [], [], [], _Positions()
     size = 0
     for batch in batches:
@@ -90,18 +95,18 @@ def _split(batches: Iterator[pa.RecordBatch], definition: str, block_chars: int)
         yield _block(*state)
 
 
-def _encode_words(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+def _encode_words(batches: Iterator[pa.RecordBatch], definition: str, number: type) -> Iterator[pa.RecordBatch]:
     """Token ids of words that arrive sorted, so that equal ones are neighbours."""
     tokenizer = load(definition).tokenizer
-    last, last_ids = None, []
+    last, last_ids = None, b""
     for batch in batches:
         column = batch.column("word").dictionary_encode()
         distinct = column.dictionary.to_pylist()
         new = distinct[1:] if distinct and distinct[0] == last else distinct
-        ids = [last_ids] * (len(distinct) - len(new)) + [e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False)]
+        ids = [last_ids] * (len(distinct) - len(new)) + [np.array(e.ids, number).tobytes() for e in tokenizer.encode_batch(new, add_special_tokens=False)]
         if distinct:
             last, last_ids = distinct[-1], ids[-1]
-        tokens = pa.array(ids, pa.list_(pa.int32())).take(column.indices)
+        tokens = pa.array(ids, pa.binary()).take(column.indices)
         yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("code"), tokens], ["block", "code", "tokens"])
 
 
@@ -112,10 +117,12 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
 
 
-def _join_back(block: pa.Table, words: pa.Table) -> pa.Table:
+def _join_back(block: pa.Table, words: pa.Table, number: type) -> pa.Table:
     """Put the ids of its words in their places in each text of a block."""
-    tokens = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(c.cast(pa.list_(pa.int32())) for c in words.column("tokens").chunks)])
-    values, bounds = tokens.values.to_numpy(), tokens.offsets.to_numpy().astype(np.int64)
+    tokens = pa.concat_arrays([pa.array([], pa.binary()), *words.column("tokens").chunks])
+    _, bounds, data = tokens.buffers()
+    bounds = np.frombuffer(bounds, np.int32)[: len(tokens) + 1].astype(np.int64) // np.dtype(number).itemsize
+    values = np.frombuffer(data or b"", number)
     code = words.column("code").to_numpy()
     size = int(code.max()) + 1 if len(code) else 0
     start, length = np.zeros(size, np.int64), np.full(size, -1, np.int64)
@@ -132,7 +139,7 @@ def _join_back(block: pa.Table, words: pa.Table) -> pa.Table:
             at += count
         keys += row["ids"]
     offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
-    flat = np.concatenate([*lists, np.zeros(0, np.int32)]).astype(np.int32)
+    flat = np.concatenate([*lists, np.zeros(0, number)]).astype(np.int32)
     return pa.table({"doc_id": pa.array(keys, pa.int64()), "tokens": pa.ListArray.from_arrays(offsets, flat)})
 
 
@@ -146,18 +153,21 @@ def encode(docs: DataFrame, tokenizer_file: str, block_chars: int = BLOCK_CHARS)
     tables do.
     """
     definition = read_definition(tokenizer_file)
+    tokenizer = load(definition)
+    number = np.uint16 if tokenizer.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
     blocks = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        functools.partial(_split, definition=definition, block_chars=block_chars),
+        functools.partial(_split, special=tokenizer.special, block_chars=block_chars),
         "block long, ids array<long>, counts array<int>, codes binary, words array<string>",
     )
     words = (
         blocks.select("block", F.posexplode("words").alias("code", "word"))
         .repartition("word")
         .sortWithinPartitions("word")
-        .mapInArrow(functools.partial(_encode_words, definition=definition), "block long, code int, tokens array<int>")
+        .mapInArrow(functools.partial(_encode_words, definition=definition, number=number), "block long, code int, tokens binary")
     )
     texts = blocks.select("block", "ids", "counts", "codes")
-    return texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_join_back, "doc_id long, tokens array<int>")
+    join_back = lambda block, words: _join_back(block, words, number)
+    return texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(join_back, "doc_id long, tokens array<int>")
 
 
 def pieces(definition: str) -> list[bytes]:
