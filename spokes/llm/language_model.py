@@ -27,12 +27,12 @@ from spokes.session import work_dir
 from spokes.sources.writers import write_and_read
 
 #: Bytes of text per block.  A larger block sends fewer n-grams twice and needs more memory.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers, best if they are sorted or small."""
-    planes = np.ascontiguousarray(np.diff(numbers, prepend=numbers.dtype.type(0)).view(np.uint8).reshape(-1, 8).T)
+    """Compress 64-bit numbers, best if most are small."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
     return len(numbers).to_bytes(8, "little") + (pa.compress(planes.tobytes(), codec="zstd", asbytes=True) if len(numbers) else b"")
 
 
@@ -41,7 +41,7 @@ def unpack(packed: bytes) -> np.ndarray:
     if not n:
         return np.zeros(0, np.uint64)
     planes = np.frombuffer(pa.decompress(packed[8:], decompressed_size=8 * n, codec="zstd", asbytes=True), np.uint8)
-    return np.cumsum(np.ascontiguousarray(planes.reshape(8, n).T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.uint64).ravel()
 
 
 def _words(texts: pa.Array) -> Words:
@@ -68,8 +68,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def block() -> pa.RecordBatch:
         ids, texts = (pa.concat_arrays([b.column(k) for b in held]) for k in (0, 1))
-        one = lambda a: pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), a)
-        return pa.RecordBatch.from_arrays([pa.array([_key(texts)], pa.int64()), one(ids), one(texts)], ["block", "ids", "texts"])
+        with pa.BufferOutputStream() as out:
+            options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+            with pa.ipc.new_stream(out, pa.schema([("id", pa.int64()), ("text", pa.string())]), options=options) as stream:
+                stream.write_batch(pa.RecordBatch.from_arrays([ids, texts], ["id", "text"]))
+            packed = out.getvalue().to_pybytes()
+        return pa.RecordBatch.from_pydict({"block": pa.array([_key(texts)], pa.int64()), "rows": pa.array([packed], pa.binary())})
 
     for batch in batches:
         for lo, hi, data, _ in text_slices(batch.column(1), BLOCK_BYTES, 1 << 30):
@@ -83,16 +87,22 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
+def _opened(packed: bytes) -> tuple[pa.Array, pa.Array]:
+    """Ids and texts of a block."""
+    with pa.ipc.open_stream(packed) as stream:
+        return tuple(stream.read_next_batch().columns)
+
+
 def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
     """A block's distinct n-grams and their occurrences in it, by the partition that counts them."""
     edges = (np.arange(1, shards, dtype=np.uint64)) * np.uint64(2**64 // shards)
     for batch in batches:
         for row in range(batch.num_rows):
-            words = _words(batch.column("texts")[row].values)
+            words = _words(_opened(batch.column("rows")[row].as_py())[1])
             for n in range(1, order + 1):
                 keys, counts = np.unique(_grams(words, n)[1], return_counts=True)
                 cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-                packed = [(pack(keys[a:b]), pack(counts[a:b].astype(np.uint64))) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                packed = [(pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(counts[a:b].astype(np.uint64))) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "block": pa.array([batch.column("block")[row].as_py()] * shards, pa.int64()),
@@ -105,7 +115,7 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator
 
 def _answer(asked: pa.Table) -> pa.Table:
     """Corpus counts for every block's list of one partition, in the list's order."""
-    lists = [unpack(k) for k in asked.column("keys").to_pylist()]
+    lists = [np.cumsum(unpack(k), dtype=np.uint64) for k in asked.column("keys").to_pylist()]
     table, place = np.unique(np.concatenate(lists), return_inverse=True)
     total = np.bincount(place, np.concatenate([unpack(c) for c in asked.column("counts").to_pylist()]).astype(float), len(table)).astype(np.uint64)
     ends = np.cumsum([len(x) for x in lists])
@@ -117,8 +127,9 @@ def _score(blocks: pa.Table, answers: pa.Table, order: int, discount: float) ->
     """Per document: words, summed log scores without the corpus size, and words scored on their own."""
     replies: dict[int, bytes] = dict(zip(answers.column("part").to_pylist(), answers.column("counts").to_pylist(), strict=True))
     shards, out = len(replies) // order, []
-    for ids, texts in zip(blocks.column("ids"), blocks.column("texts"), strict=True):
-        words, n_texts = _words(texts.values), len(ids)
+    for packed in blocks.column("rows").to_pylist():
+        ids, texts = _opened(packed)
+        words, n_texts = _words(texts), len(ids)
         size = len(words.hash)
         begin = np.searchsorted(words.text, words.text)
         longest = np.minimum(np.arange(size) - begin + 1, order)  # words with less text before them have shorter contexts
@@ -136,7 +147,7 @@ def _score(blocks: pa.Table, answers: pa.Table, order: int, discount: float) ->
                 alone[seen] = 0
             shorter = counts
         total = [np.bincount(words.text, w, n_texts) for w in (np.ones(size), score, alone)]
-        out.append(pa.table({"doc_id": ids.values, "n_words": total[0].astype(np.int64), "partial": total[1], "alone": total[2]}))
+        out.append(pa.table({"doc_id": ids, "n_words": total[0].astype(np.int64), "partial": total[1], "alone": total[2]}))
     return pa.concat_tables(out)
 
 
@@ -160,7 +171,7 @@ def score(docs: DataFrame, order: int = 3, discount: float = 0.4) -> DataFrame:
     """
     spark = docs.sparkSession
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_blocks, "block long, ids array<long>, texts array<string>")
+    blocks = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_blocks, "block long, rows binary")
     asked = blocks.mapInArrow(functools.partial(_ask, order=order, shards=shards), "block long, part int, keys binary, counts binary")
     answers = asked.groupBy("part").applyInArrow(_answer, "block long, part int, counts binary")
     finish = functools.partial(_score, order=order, discount=discount)
