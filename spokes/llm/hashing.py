@@ -48,7 +48,7 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
-def text_slices(column: pa.Array, max_bytes: int = 4 << 20, max_texts: int = 5000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, max_bytes: int = 1 << 20, max_texts: int = 5000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of texts: (first, last + 1, bytes, text offsets).
 
     A run holds at most ``max_texts`` texts and, unless it is a single text,

@@ -30,9 +30,9 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: The measures that get limits: expression over the counts, and the least distance
 #: between median and limit, below which a difference doesn't matter in any group.
 MEASURES = {
-    "word_length": ("word_chars / n_words", 3.0),
-    "symbol_share": ("n_symbols / word_chars", 0.05),
-    "dup_lines_per_100_words": ("100 * n_dup_lines / n_words", 5.0),
+    "word_length": ("try_divide(word_chars, n_words)", 3.0),
+    "symbol_share": ("try_divide(n_symbols, word_chars)", 0.05),
+    "dup_lines_per_100_words": ("try_divide(100 * n_dup_lines, n_words)", 5.0),
 }
 
 #: Copies of each group's limits, over which the rows of one group are spread in the join.

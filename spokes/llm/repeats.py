@@ -51,14 +51,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> list[np.ndarray]:
     """Text, first string's start, number of strings, anchor hash and stretch hash of every stretch."""
-    parts = []
+    parts, owner = [], np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     for lo in range(0, len(data) - length + 1, _STEP):
         own = data[lo : lo + _STEP + length - 1]
         hashes = rolling_hashes(own, ANCHOR_BYTES)
         places = np.arange(len(hashes), dtype=np.uint64)
         least = _sliding_minimum((hashes & ~_PLACE) | places, length - ANCHOR_BYTES + 1) & _PLACE
         start = np.arange(len(least)) + lo
-        text = np.searchsorted(offsets, start, "right") - 1 if len(offsets) < 3 else np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[lo : lo + len(least)]
+        text = owner[lo : lo + len(least)]
         inside = np.flatnonzero(start + length <= offsets[text + 1])
         least, start, text = least[inside], start[inside], text[inside]
         new = np.ones(len(start), bool)
