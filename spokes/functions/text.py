@@ -24,8 +24,12 @@ def rtrim_blanks(col) -> Column:
 
 
 def ci_key(col) -> Column:
-    """Comparison key: lower case, trailing blanks removed. NULL stays NULL."""
-    return F.lower(F.rtrim(_c(col)))
+    """Comparison key: lower case, trailing blanks removed. NULL stays NULL.
+
+    Lower-casing turns a capital sigma into either small one, depending on
+    its place in the word; the key knows only one.
+    """
+    return F.translate(F.lower(F.rtrim(_c(col))), "ς", "σ")
 
 
 def concat_null(*cols) -> Column:

@@ -48,7 +48,8 @@ def insert_customers(spark: SparkSession, data_dir: str, out_dir: str | None = N
     write_table(rows, path)
     inserted = spark.read.parquet(path).select(*rows.columns)
     # the new table state: existing rows plus the inserted ones
-    write_table(inserted.drop("RequestID"), f"{out}/customer_accounts", mode="append")
+    before = d.raw("customer_accounts")
+    write_table(before.unionByName(inserted.select(*before.columns)), f"{out}/customer_accounts")
     return inserted
 
 
@@ -66,7 +67,7 @@ def create_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
             for c in ORDER_HEADERS.column_names
         ]
     )
-    write_table(full, f"{out}/order_headers", mode="append")
+    write_table(d.raw("order_headers").unionByName(full), f"{out}/order_headers")
     return created
 
 

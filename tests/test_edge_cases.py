@@ -6,15 +6,22 @@ All names, e-mails and amounts below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from helpers import data_root
+from spokes.functions.body import is_object
 from spokes.functions.money import format_money, line_total, rounded_mean
 from spokes.functions.status import order_status_text, register_status_function
+from spokes.functions.text import ci_key
+from spokes.jobs import entities as entity_jobs
 from spokes.operators import catalog, entities, integrity, sales
 from spokes.operators.keys import assign_ids
 from spokes.sources.schemas import ORDER_HEADERS, PRODUCT_CATEGORIES, PRODUCTS
+from spokes.streaming.state import VersionedTable
 
 D = Decimal
 T0 = dt.datetime(2024, 1, 1)
@@ -389,3 +396,28 @@ def test_rounded_mean_matches_decimal_arithmetic(spark):
         ctx.prec = 80  # far more digits than any tie needs, so the one rounding decides
         want = [(s / n).quantize(D("0.01"), rounding=ROUND_HALF_UP) for s, n in rows]
     assert got == want, [(r, g, w) for r, g, w in zip(rows, got, want) if g != w][:3]
+
+
+@pytest.mark.parametrize("body", ['{"Name":"x"} junk', "{'Name':'q'}", '{"Name":"a","Name":"b"}', '{"a":1},{"b":2}', "[1]", "1", "", None])
+def test_only_one_valid_object_counts_as_a_body(spark, body):
+    row = spark.createDataFrame([(body,), ('{"Name":"x","n":null}',)], "Body string").select(is_object().alias("ok")).collect()
+    assert [r.ok for r in row] == [False, True]
+
+
+def test_inserts_keep_the_rows_that_were_there(spark, scratch):
+    folder = f"{data_root()}/sf0.001"
+    for job, table in ((entity_jobs.insert_customers, "customer_accounts"), (entity_jobs.create_orders, "order_headers")):
+        out = f"{scratch}/{uuid.uuid4().hex}"
+        added = job(spark, folder, out_dir=out).count()
+        assert spark.read.parquet(f"{out}/{table}").count() == spark.read.parquet(f"{folder}/{table}.parquet").count() + added
+
+
+def test_both_small_sigmas_and_one_carriage_return(spark):
+    row = spark.createDataFrame([("ΝΙΚΟΣ.Π@X", "νικος.π@x ")], "a string, b string").select((ci_key("a") == ci_key("b")).alias("same")).first()
+    assert row.same
+
+
+def test_unreadable_commit_log_is_an_error(spark, scratch):
+    assert VersionedTable(spark, f"{scratch}/no-such-table").last_commit() is None
+    with pytest.raises(Exception, match="(?i)scheme|filesystem"):
+        VersionedTable(spark, "nosuchstore://x/table").last_commit()
