@@ -136,7 +136,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], frequency, percent: int) -> Ite
 
 def _compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs whose two texts' whole sets overlap enough."""
-    for batch in batches:
+    for batch in (whole.slice(lo, 200) for whole in batches for lo in range(0, whole.num_rows, 200)):
         sides = []
         for column in (batch.column("a_text"), batch.column("b_text")):
             parts = [(lo, *shingle_sets(data, offsets)) for lo, _, data, offsets in text_slices(column)]
