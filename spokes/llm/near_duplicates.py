@@ -32,6 +32,10 @@ from spokes.sources.writers import write_and_read
 #: Counters of the sketch that orders shingles by frequency, and the pieces it travels in.
 SLOTS, PIECES = 1 << 20, 64
 
+#: A set's signature: 256 bits, each flipped by every shingle that hashes to it.  Two signatures
+#: differ in no more bits than the sets differ in shingles, so far ones tell sets apart unread.
+SIGNATURE = [f"bits{k}" for k in range(4)]
+
 #: Size of the filter that keeps unwanted texts out of a shuffle.
 FILTER_BYTES = 1 << 20
 
@@ -65,6 +69,14 @@ def _set_hashes(text: np.ndarray, values: np.ndarray, n: int) -> tuple[np.ndarra
     return size, mix(total[ends] - total[ends - size] + size.astype(np.uint64)).view(np.int64)
 
 
+def _signatures(text: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """A row of ``SIGNATURE`` words per text."""
+    width = 64 * len(SIGNATURE)
+    place = text * width + (values >> np.uint64(40)).astype(np.int64) % width
+    odd = np.bincount(place, minlength=n * width).astype(np.uint8) & 1
+    return np.packbits(odd, bitorder="little").view(np.int64).reshape(n, len(SIGNATURE))
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's set size and hash; at the end, this task's shingle counts."""
     sketch = np.zeros(SLOTS, np.int64)
@@ -110,13 +122,14 @@ def _frequencies(described: DataFrame) -> np.ndarray:
 
 def _prefixes(batches: Iterator[pa.RecordBatch], frequency, percent: int) -> Iterator[pa.RecordBatch]:
     """Per group of equal prefix and size: (prefix shingle, group, minus the number of
-    shingles before it), and (group, class, set size) of the sets in it."""
+    shingles before it), and (group, class, set size, signature) of the sets in it."""
     rank = np.minimum(frequency.value, 2**24 - 1).astype(np.uint64)
     seen: set[int] = set()
     for batch in batches:
         for lo, hi, data, offsets in text_slices(batch.column("text")):
             text, values = shingle_sets(data, offsets)
             size, key = _set_hashes(text, values, hi - lo)
+            signature = _signatures(text, values, hi - lo)
             order = np.argsort((rank[values & np.uint64(SLOTS - 1)] << np.uint64(40)) | (values >> np.uint64(24)))
             order = order[np.argsort(text[order].astype(np.int16), kind="stable")]
             values = values[order]  # texts are in order already
@@ -131,7 +144,8 @@ def _prefixes(batches: Iterator[pa.RecordBatch], frequency, percent: int) -> Ite
             sets, rows = np.flatnonzero(new_set), np.flatnonzero(new_group[text])
             prefix_of, ahead = text[rows], -place[head][rows]
             columns = np.concatenate([values[rows].view(np.int64), group[sets]]), np.concatenate([group[prefix_of], key[sets]]), np.concatenate([ahead, size[sets]]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "value", "n"])
+            bits = [pa.concat_arrays([pa.nulls(len(rows), pa.int64()), pa.array(signature[sets, k])]) for k in range(len(SIGNATURE))]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *bits], ["bucket", "value", "n", *SIGNATURE])
 
 
 def _compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -190,19 +204,19 @@ def _likely(shared: DataFrame, percent: int) -> DataFrame:
 
 
 def _entries(docs: DataFrame, frequency: np.ndarray, percent: int, store) -> DataFrame:
-    """``bucket``, ``class``, ``n``, ``place``, ``shingles``: the distinct sets that share a prefix shingle or a whole prefix.
+    """``bucket``, ``class``, ``n``, ``place``, ``shingles`` and signature: the distinct sets that share a prefix shingle or a whole prefix.
 
     ``place`` is the number of shingles before the shared one; ``shingles``
     says how many a bucket stands for: 1, or the set's size.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequency)
-    rows = docs.mapInArrow(functools.partial(_prefixes, frequency=shared, percent=percent), "bucket long, value long, n int")
+    rows = docs.mapInArrow(functools.partial(_prefixes, frequency=shared, percent=percent), ", ".join(["bucket long, value long, n int", *(f"{c} long" for c in SIGNATURE)]))
     # one shuffle serves both: groups meet by prefix shingle, sets by group
     bucket = Window.partitionBy("bucket", F.col("n") > 0)
     met = store(rows.withColumn("several", F.min("value").over(bucket) < F.max("value").over(bucket)).where("several OR n > 0"))
-    members = met.where("n > 0").select(F.col("bucket").alias("group"), F.col("value").alias("class"), "n", "several").distinct()
-    by_shingle = met.where("n <= 0").select("bucket", F.col("value").alias("group"), (-F.col("n")).alias("place")).distinct().join(members, "group").select("bucket", "class", "n", "place", F.lit(1).alias("shingles"))
-    return store(by_shingle.union(members.where("several").select("group", "class", "n", F.lit(0), "n")))
+    members = met.where("n > 0").select(F.col("bucket").alias("group"), F.col("value").alias("class"), "n", "several", *SIGNATURE).distinct()
+    by_shingle = met.where("n <= 0").select("bucket", F.col("value").alias("group"), (-F.col("n")).alias("place")).distinct().join(members, "group").select("bucket", "class", "n", "place", F.lit(1).alias("shingles"), *SIGNATURE)
+    return store(by_shingle.union(members.where("several").select("group", "class", "n", F.lit(0), "n", *SIGNATURE)))
 
 
 def link(docs: DataFrame, percent: int = 75) -> tuple[DataFrame, DataFrame]:
@@ -222,6 +236,8 @@ def link(docs: DataFrame, percent: int = 75) -> tuple[DataFrame, DataFrame]:
 
     # sets whose first shared shingle this is share none before it, on either side
     near = F.expr(f"{100 + percent} * least(a.n - a.place, b.n - b.place) >= {percent} * (a.n + b.n)")
+    differing = " + ".join(f"bit_count(a.{c} ^ b.{c})" for c in SIGNATURE)
+    near &= F.expr(f"{100 + percent} * ({differing}) <= {100 - percent} * (a.n + b.n)")
     links, turn, before = spark.createDataFrame([], "a long, b long"), 0, float("inf")
     state = entries.withColumn("component", F.col("class"))
     while True:
