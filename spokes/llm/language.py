@@ -116,7 +116,7 @@ def fit(labelled: DataFrame, texts_per_language: int = 500) -> Model:
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for lo, hi, data, offsets in text_slices(batch.column("text"), 1 << 20, 500):
+        for lo, hi, data, offsets in text_slices(batch.column("text"), 1 << 18, 500):
             rows = [r.tobytes() for r in frequencies(data, offsets)]
             yield pa.RecordBatch.from_arrays([batch.column("lang").slice(lo, hi - lo), pa.array(rows, pa.binary())], ["lang", "row"])
 
@@ -141,7 +141,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatc
     names = list(members)
     for batch in batches:
         column = batch.column("text")
-        for lo, hi, data, offsets in text_slices(column, 1 << 20, 500):
+        for lo, hi, data, offsets in text_slices(column, 1 << 18, 500):
             rows = frequencies(data, offsets)
             answer, score = np.full(hi - lo, UNDETERMINED, object), np.zeros(hi - lo)
             if names:

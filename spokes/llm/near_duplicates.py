@@ -36,6 +36,12 @@ SLOTS, PIECES = 1 << 20, 64
 #: differ in no more bits than the sets differ in shingles, so far ones tell sets apart unread.
 SIGNATURE = [f"bits{k}" for k in range(4)]
 
+#: What the first pass over the texts returns: a row per text, and the pieces of each task's sketch.
+DESCRIPTION = {"doc_id": "long", "n_shingles": "long", "class": "long", "piece": "int", "counts": "binary"} | dict.fromkeys(SIGNATURE, "long")
+
+#: Bytes of text worked on at once.
+SLICE_BYTES = 1 << 18
+
 #: Size of the filter that keeps unwanted texts out of a shuffle.
 FILTER_BYTES = 1 << 20
 
@@ -78,19 +84,20 @@ def _signatures(text: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's set size and hash; at the end, this task's shingle counts."""
+    """Each text's set size, hash and signature; at the end, this task's shingle counts."""
     sketch = np.zeros(SLOTS, np.int64)
     for batch in batches:
-        for lo, hi, data, offsets in text_slices(batch.column("text")):
+        for lo, hi, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
             text, values = shingle_sets(data, offsets)
             sketch += np.bincount(values & np.uint64(SLOTS - 1), minlength=SLOTS)
             size, key = _set_hashes(text, values, hi - lo)
             none = pa.nulls(hi - lo, pa.int32()), pa.nulls(hi - lo, pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(lo, hi - lo), pa.array(size), pa.array(key, mask=size == 0), *none], ["doc_id", "n_shingles", "class", "piece", "counts"])
+            signature = map(pa.array, np.ascontiguousarray(_signatures(text, values, hi - lo).T))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(lo, hi - lo), pa.array(size), pa.array(key, mask=size == 0), *none, *signature], list(DESCRIPTION))
     if sketch.any():
         pieces = [_pack(p) for p in np.split(sketch, PIECES)]
-        none = [pa.nulls(PIECES, pa.int64())] * 3
-        yield pa.RecordBatch.from_arrays([*none, pa.array(range(PIECES), pa.int32()), pa.array(pieces, pa.binary())], ["doc_id", "n_shingles", "class", "piece", "counts"])
+        none = pa.nulls(PIECES, pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(PIECES), pa.int32()), pa.array(pieces, pa.binary()), *[none] * len(SIGNATURE)], list(DESCRIPTION))
 
 
 def _pack(counts: np.ndarray) -> bytes:
@@ -122,14 +129,13 @@ def _frequencies(described: DataFrame) -> np.ndarray:
 
 def _prefixes(batches: Iterator[pa.RecordBatch], frequency, percent: int) -> Iterator[pa.RecordBatch]:
     """Per group of equal prefix and size: (prefix shingle, group, minus the number of
-    shingles before it), and (group, class, set size, signature) of the sets in it."""
+    shingles before it), and (group, class, set size) of the sets in it."""
     rank = np.minimum(frequency.value, 2**24 - 1).astype(np.uint64)
     seen: set[int] = set()
     for batch in batches:
-        for lo, hi, data, offsets in text_slices(batch.column("text")):
+        for lo, hi, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
             text, values = shingle_sets(data, offsets)
             size, key = _set_hashes(text, values, hi - lo)
-            signature = _signatures(text, values, hi - lo)
             order = np.argsort((rank[values & np.uint64(SLOTS - 1)] << np.uint64(40)) | (values >> np.uint64(24)))
             order = order[np.argsort(text[order].astype(np.int16), kind="stable")]
             values = values[order]  # texts are in order already
@@ -144,8 +150,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], frequency, percent: int) -> Ite
             sets, rows = np.flatnonzero(new_set), np.flatnonzero(new_group[text])
             prefix_of, ahead = text[rows], -place[head][rows]
             columns = np.concatenate([values[rows].view(np.int64), group[sets]]), np.concatenate([group[prefix_of], key[sets]]), np.concatenate([ahead, size[sets]]).astype(np.int32)
-            bits = [pa.concat_arrays([pa.nulls(len(rows), pa.int64()), pa.array(signature[sets, k])]) for k in range(len(SIGNATURE))]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *bits], ["bucket", "value", "n", *SIGNATURE])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "value", "n"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -153,7 +158,7 @@ def _compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
     for batch in (whole.slice(lo, 200) for whole in batches for lo in range(0, whole.num_rows, 200)):
         sides = []
         for column in (batch.column("a_text"), batch.column("b_text")):
-            parts = [(lo, *shingle_sets(data, offsets)) for lo, _, data, offsets in text_slices(column)]
+            parts = [(lo, *shingle_sets(data, offsets)) for lo, _, data, offsets in text_slices(column, SLICE_BYTES)]
             sides.append((np.concatenate([t + lo for lo, t, _ in parts]), np.concatenate([v for _, _, v in parts])))
         apart = mix(np.arange(1, batch.num_rows + 1, dtype=np.uint64))  # keeps the shingles of different pairs apart
         (one, x), (two, y) = sides
@@ -203,18 +208,18 @@ def _likely(shared: DataFrame, percent: int) -> DataFrame:
     return counted.where((100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b")
 
 
-def _entries(docs: DataFrame, frequency: np.ndarray, percent: int, store) -> DataFrame:
+def _entries(docs: DataFrame, frequency: np.ndarray, signatures: DataFrame, percent: int, store) -> DataFrame:
     """``bucket``, ``class``, ``n``, ``place``, ``shingles`` and signature: the distinct sets that share a prefix shingle or a whole prefix.
 
     ``place`` is the number of shingles before the shared one; ``shingles``
     says how many a bucket stands for: 1, or the set's size.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequency)
-    rows = docs.mapInArrow(functools.partial(_prefixes, frequency=shared, percent=percent), ", ".join(["bucket long, value long, n int", *(f"{c} long" for c in SIGNATURE)]))
+    rows = docs.mapInArrow(functools.partial(_prefixes, frequency=shared, percent=percent), "bucket long, value long, n int")
     # one shuffle serves both: groups meet by prefix shingle, sets by group
     bucket = Window.partitionBy("bucket", F.col("n") > 0)
     met = store(rows.withColumn("several", F.min("value").over(bucket) < F.max("value").over(bucket)).where("several OR n > 0"))
-    members = met.where("n > 0").select(F.col("bucket").alias("group"), F.col("value").alias("class"), "n", "several", *SIGNATURE).distinct()
+    members = met.where("n > 0").select(F.col("bucket").alias("group"), F.col("value").alias("class"), "n", "several").distinct().join(signatures, "class")
     by_shingle = met.where("n <= 0").select("bucket", F.col("value").alias("group"), (-F.col("n")).alias("place")).distinct().join(members, "group").select("bucket", "class", "n", "place", F.lit(1).alias("shingles"), *SIGNATURE)
     return store(by_shingle.union(members.where("several").select("group", "class", "n", F.lit(0), "n", *SIGNATURE)))
 
@@ -229,9 +234,10 @@ def link(docs: DataFrame, percent: int = 75) -> tuple[DataFrame, DataFrame]:
     spark = docs.sparkSession
     store = lambda df: write_and_read(df, work_dir(spark, "near_duplicates"))
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    described = store(docs.mapInArrow(_describe, "doc_id long, n_shingles long, class long, piece int, counts binary"))
+    described = store(docs.mapInArrow(_describe, ", ".join(f"{c} {kind}" for c, kind in DESCRIPTION.items())))
     texts = described.where("piece IS NULL").select("doc_id", "n_shingles", "class")
-    entries = _entries(docs, _frequencies(described), percent, store)
+    signatures = described.where("class IS NOT NULL").select("class", *SIGNATURE).distinct()
+    entries = _entries(docs, _frequencies(described), signatures, percent, store)
     first = store(texts.where("doc_id IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id")))
 
     # sets whose first shared shingle this is share none before it, on either side
