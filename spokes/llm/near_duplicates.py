@@ -5,7 +5,8 @@ first quarters share an element.  So only those prefixes are compared, rare
 shingles first -- a count sketch over the whole corpus gives the order -- and
 documents with the same prefix and set size travel as one group.  Groups
 that share a prefix shingle are expanded into their distinct texts, whose
-whole sets are then compared.
+whole sets are then compared.  Pairs whose 256-bit signatures differ too much
+to overlap enough are never formed; that rule misses no pair.
 
 The result is the connected components, and a pair that is already
 connected needs no comparison.  In each bucket all texts are first compared
