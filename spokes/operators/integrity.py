@@ -169,6 +169,7 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     the child rows.  The large child table is never shuffled on the
     reference column, so a value that most rows share (a hot customer or
     product) costs one partial aggregation, not one oversized task.
+    Of several missing values under one key, the smallest is named.
     """
     frames = []
     for name, spec in SALES_TABLES.items():
@@ -192,7 +193,7 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
                     F.col(fk.column).alias("MissingValue"),
                 )
             )
-    return _union(frames, tables, VIOLATION_SCHEMA + ", MissingValue bigint").dropDuplicates(VIOLATION_COLUMNS)
+    return _union(frames, tables, VIOLATION_SCHEMA + ", MissingValue bigint").groupBy(*VIOLATION_COLUMNS).agg(F.min("MissingValue").alias("MissingValue"))
 
 
 def check_rules(tables: Mapping[str, DataFrame]) -> DataFrame:

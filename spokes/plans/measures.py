@@ -206,7 +206,7 @@ class ReportModel:
             return stacked.agg(*[F.max(n).alias(n) for n in names])
         grouped = [r for r, reach in results if reach]
         repeated = [r for r, reach in results if not reach]
-        out = grouped[0]
+        out = grouped[0] if grouped else self._groups(by, filters, ranks)
         for r in grouped[1:]:
             out = out.join(r, out["_g"].eqNullSafe(r["_g"]), "full").select(
                 F.coalesce(out["_g"], r["_g"]).alias("_g"),
@@ -226,6 +226,14 @@ class ReportModel:
             out = out.withColumn("_shown", F.col("_g"))
         return out.select(F.col("_shown").alias(by.name), *names)
 
+    def _groups(self, by: GroupBy, filters: dict[str, Column], ranks: DataFrame | None) -> DataFrame:
+        """Every group of ``by`` with its label rank, for measures that the grouping doesn't reach."""
+        dim = self.restricted(by.table, filters)
+        if ranks is None:
+            return dim.select(by.key().alias("_g"), F.lit(None).cast("int").alias("_label")).distinct()
+        keyed = with_name_rank(dim.select(by.key().alias("_g"), by.label().alias("_l")), ranks, "_g", "_l")
+        return keyed.groupBy("_g").agg(F.min("_label").alias("_label"))
+
     def _aggregate_home(self, home: str, ms: list[Measure], by: GroupBy | None, filters, ranks=None):
         """Aggregate one home table's measures; returns (result, grouped?).
 

@@ -18,8 +18,10 @@ from spokes.functions.money import format_money, line_total, rounded_mean
 from spokes.functions.status import order_status_text, register_status_function
 from spokes.functions.text import ci_key
 from spokes.jobs import entities as entity_jobs
+from spokes.jobs.report import report_model
 from spokes.operators import catalog, entities, integrity, sales
 from spokes.operators.keys import assign_ids
+from spokes.plans.measures import GroupBy
 from spokes.sources.schemas import ORDER_HEADERS, PRODUCT_CATEGORIES, PRODUCTS
 from spokes.streaming.state import VersionedTable
 
@@ -421,3 +423,15 @@ def test_unreadable_commit_log_is_an_error(spark, scratch):
     assert VersionedTable(spark, f"{scratch}/no-such-table").last_commit() is None
     with pytest.raises(Exception, match="(?i)scheme|filesystem"):
         VersionedTable(spark, "nosuchstore://x/table").last_commit()
+
+
+def test_total_repeats_where_the_grouping_reaches_no_measure(spark):
+    data_dir = f"{data_root()}/sf0.001"
+    model = report_model(spark, data_dir)
+    colors = {r[0] for r in spark.read.parquet(f"{data_dir}/products.parquet").select("Color").distinct().collect()}
+    total = model.summarize(["customer_count"]).first()[0]
+    rows = model.summarize(["customer_count"], GroupBy("products", "Color", lambda: F.col("Color"))).collect()
+    assert len(rows) == len(colors) and {r[0] for r in rows} == colors
+    assert {r[1] for r in rows} == {total}
+    named = model.summarize(["customer_count"], GroupBy("products", "Color", lambda: ci_key("Color"), lambda: F.col("Color"))).collect()
+    assert {r[1] for r in named} == {total}
