@@ -5,9 +5,14 @@ words.  Running sums over the words give the fingerprints of all windows of
 one length with a few additions each.  Items are indexed by four 16-bit
 blocks of their fingerprints, each under all values one bit away: if two
 fingerprints differ in at most seven bits, some block differs in at most
-one, so the index finds every window within that radius.  What it finds is
-compared word by word: the shared share of 5-word shingles, where a shingle
-that several items use weighs less.
+one, so the index finds every window within that radius.
+
+A few changed words can move the fingerprint of a long window further than
+that.  So runs of five words are looked up along each item as well: so many
+of its shingles that a passage without any of them can't be similar enough.
+Around each find, the run of words most similar to the item is taken: the
+shared share of 5-word shingles, where a shingle that several items use
+weighs less.
 
 Documents are read once and never shuffled; items travel to the tasks in
 groups of bounded size.
@@ -67,8 +72,8 @@ class Passage(NamedTuple):
     """An item, or a part of one too long for a window."""
 
     item_id: int
-    n_words: int
-    shingles: frozenset[int]
+    length: int  # in shingles, repeated ones included
+    shingles: np.ndarray  # distinct and in order
 
 
 class Index(NamedTuple):
@@ -77,18 +82,46 @@ class Index(NamedTuple):
     length: int
     prints: np.ndarray
     passage: np.ndarray
-    lead: np.ndarray  # words of the passage before the window
     bounds: np.ndarray  # per block and value
     members: np.ndarray
 
 
+class Weights(NamedTuple):
+    """Shingles that several items use, in order, and what each weighs; all others weigh 1."""
+
+    shingles: np.ndarray
+    weight: np.ndarray
+
+    def of(self, values: np.ndarray) -> np.ndarray:
+        at, known = _find(self.shingles, values)
+        out = np.ones(len(values))
+        out[known] = self.weight[at[known]]
+        return out
+
+
 class Benchmark(NamedTuple):
     passages: list[Passage]
     indexes: list[Index]
-    weight: dict[int, float]
+    probes: np.ndarray  # shingles looked up in texts, in order
+    owner: np.ndarray  # passage of each
+    weights: Weights
+
 
+def _find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value is first in ``ordered``, and whether it is there at all."""
+    at = np.searchsorted(ordered, values)
+    known = at < len(ordered)
+    known[known] = ordered[at[known]] == values[known]
+    return at, known
 
-def index_items(items: list[tuple[int, str]]) -> Benchmark:
+
+def probes_of(shingles: np.ndarray, weights: Weights, least: float) -> np.ndarray:
+    """The heaviest shingles, so many that the others weigh less than ``least`` of all."""
+    n = len(shingles) - math.ceil(least * len(shingles) - 1e-9) + 1
+    return shingles[np.argsort(-weights.of(shingles), kind="stable")[:n]]
+
+
+def index_items(items: list[tuple[int, str]], least: float) -> Benchmark:
     passages, prints, users = [], {}, Counter()
     for item_id, text in items:
         data = np.frombuffer((text or "").encode(), np.uint8)
@@ -102,29 +135,62 @@ def index_items(items: list[tuple[int, str]]) -> Benchmark:
             length = max(w for w in WINDOWS if w <= hi - lo)
             found = fingerprints(own.hash, length)
             for lead in {0, hi - lo - length}:
-                prints.setdefault(length, []).append((int(found[lead]), len(passages), lead))
-            passages.append(Passage(item_id, hi - lo, frozenset(shingles(own)[1].tolist())))
+                prints.setdefault(length, []).append((int(found[lead]), len(passages)))
+            passages.append(Passage(item_id, hi - lo - 4, np.unique(shingles(own)[1])))
+        if parts > 1:
+            passages.append(Passage(item_id, n - 4, np.unique(shingles(words)[1])))
+    shared = sorted((s, 1 / n) for s, n in users.items() if n > 1)
+    weights = Weights(np.array([s for s, _ in shared], np.uint64), np.array([w for _, w in shared]))
     near = np.array([0, *(1 << k for k in range(16))], np.uint64)
     indexes = []
     for length, found in sorted(prints.items()):
-        value, passage, lead = (np.array(x, kind) for x, kind in zip(zip(*found, strict=True), (np.uint64, np.int64, np.int64), strict=True))
+        value, passage = (np.array(x, kind) for x, kind in zip(zip(*found, strict=True), (np.uint64, np.int64), strict=True))
         keys = np.concatenate([(((value >> np.uint64(16 * b)) & np.uint64(0xFFFF))[:, None] ^ near).ravel() + np.uint64(b << 16) for b in range(4)]).astype(np.int64)
         order = np.argsort(keys, kind="stable")
         members = np.tile(np.repeat(np.arange(len(value)), len(near)), 4)[order]
         bounds = np.searchsorted(keys[order], np.arange((4 << 16) + 1))
-        indexes.append(Index(length, value, passage, lead, bounds, members))
-    return Benchmark(passages, indexes, {s: 1 / n for s, n in users.items() if n > 1})
+        indexes.append(Index(length, value, passage, bounds, members))
+    probes = [probes_of(p.shingles, weights, least) for p in passages]
+    owner = np.repeat(np.arange(len(passages)), [len(x) for x in probes])
+    probes = np.concatenate([np.zeros(0, np.uint64), *probes])
+    order = np.argsort(probes, kind="stable")
+    return Benchmark(passages, indexes, probes[order], owner[order], weights)
 
 
-def similarity(a: frozenset[int], b: set[int], weight: dict[int, float]) -> float:
-    """Weight of the shared shingles over the weight of all."""
-    total = lambda shared: sum(weight.get(s, 1.0) for s in shared)
-    return total(a & b) / max(total(a | b), 1e-9)
+def most_similar(values: np.ndarray, item: Passage, weights: Weights, least: float) -> tuple[float, int]:
+    """The highest similarity to ``item`` of any run of the shingles ``values``, and where that run starts.
 
-
-def _candidates(words: Words, benchmark: Benchmark) -> np.ndarray:
-    """(text, passage, distance, first word) of every window within the radius of a passage's."""
-    sums, out = running_sums(words.hash), []
+    Similarity is the weight of the shared distinct shingles over the weight
+    of all.  A run is at most ``1 / least`` times as long as the item.  If
+    none reaches ``least``, the result is below it.
+    """
+    weight, whole, longest = weights.of(values), weights.of(item.shingles).sum(), int(item.length / least + 1e-9)
+    shared = np.where(_find(item.shingles, values)[1], weight, 0.0)
+    total = np.concatenate([[0.0], np.cumsum(shared)])
+    ahead = total[np.minimum(np.arange(len(values)) + longest, len(values))] - total[:-1]
+    starts = np.flatnonzero((shared > 0) & (ahead >= least * whole - 1e-9))
+    if not len(starts):
+        return 0.0, 0
+    order = np.argsort(values, kind="stable")
+    again = np.flatnonzero(values[order[1:]] == values[order[:-1]])
+    before = np.full(len(values), -1)  # where the same shingle was last
+    before[order[again + 1]] = order[again]
+    best = (0.0, 0)
+    for start in starts.tolist():
+        run = slice(start, start + longest)
+        new = before[run] < start
+        score = np.cumsum(shared[run] * new) / (whole + np.cumsum((weight[run] - shared[run]) * new))
+        best = max(best, (float(score.max()), -start))
+    return best[0], -best[1]
+
+
+def _candidates(words: Words, position: np.ndarray, values: np.ndarray, benchmark: Benchmark) -> np.ndarray:
+    """(text, passage, first find, last find) for every text with a find of a passage; finds are numbers of shingles."""
+    at, known = _find(benchmark.probes, values)
+    hit = np.flatnonzero(known)
+    count = np.searchsorted(benchmark.probes, values[hit], "right") - at[hit]
+    out = [np.stack([np.repeat(hit, count), benchmark.owner[spread(at[hit], count)]])]
+    sums = running_sums(words.hash)
     for index in benchmark.indexes:
         prints = fingerprints(words.hash, index.length, sums)
         for b in range(4):
@@ -134,28 +200,33 @@ def _candidates(words: Words, benchmark: Benchmark) -> np.ndarray:
             hit = np.flatnonzero(count)
             at = np.repeat(hit, count[hit])
             member = index.members[spread(start[hit], count[hit])]
-            distance = np.bitwise_count(prints[at] ^ index.prints[member])
-            close = (distance <= RADIUS) & (words.text[at] == words.text[at + index.length - 1])
-            at, member = at[close], member[close]
-            out.append(np.stack([words.text[at], index.passage[member], distance[close], at - index.lead[member]], axis=1))
-    return np.unique(np.concatenate(out), axis=0) if out else np.zeros((0, 4), np.int64)
+            close = np.bitwise_count(prints[at] ^ index.prints[member]) <= RADIUS
+            close &= words.text[at] == words.text[at + index.length - 1]
+            out.append(np.stack([np.searchsorted(position, at[close]), index.passage[member[close]]]))
+    find, passage = np.concatenate(out, axis=1)
+    text = words.text[position[find]]
+    order = np.lexsort((find, passage, text))
+    find, passage, text = find[order], passage[order], text[order]
+    new = np.ones(len(find) + 1, bool)
+    new[1:-1] = (text[1:] != text[:-1]) | (passage[1:] != passage[:-1])
+    first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+    return np.stack([text[first], passage[first], find[first], find[last]], axis=1)
 
 
 def _leaks(data: np.ndarray, offsets: np.ndarray, benchmark: Benchmark, least: float) -> dict[int, dict[int, tuple[float, int]]]:
-    """Per text and item: the first similarity that reaches ``least``, nearest fingerprints first, and where."""
+    """Per text and item: the highest similarity, if it reaches ``least``, and the word where that passage starts."""
     words = words_of(data, offsets, fold=True)
     first_word = np.searchsorted(words.text, np.arange(len(offsets)))
     position, values = shingles(words)
+    bounds = np.searchsorted(position, first_word)
     found: dict[int, dict[int, tuple[float, int]]] = {}
-    for text, passage, _, at in _candidates(words, benchmark).tolist():
+    for text, passage, first, last in _candidates(words, position, values, benchmark).tolist():
         item = benchmark.passages[passage]
-        if item.item_id in found.get(text, ()):
-            continue
-        lo, hi = max(at, int(first_word[text])), min(at + item.n_words, int(first_word[text + 1]))
-        a, b = np.searchsorted(position, [lo, hi - 4])
-        score = similarity(item.shingles, set(values[a:b].tolist()), benchmark.weight)
-        if score >= least:
-            found.setdefault(text, {})[item.item_id] = (score, lo - int(first_word[text]))
+        reach = int(item.length / least) + 1
+        lo, hi = max(first - reach, int(bounds[text])), min(last + reach, int(bounds[text + 1]))
+        score, start = most_similar(values[lo:hi], item, benchmark.weights, least)
+        if score >= max(least, found.get(text, {}).get(item.item_id, (0.0,))[0] + 1e-9):
+            found.setdefault(text, {})[item.item_id] = (score, int(position[lo + start] - first_word[text]))
     return found
 
 
@@ -184,6 +255,6 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.75, items
     marked = docs.drop("leaks").withColumn("leaks", F.array().cast(kind))
     for k in range(groups):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == k).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(index_items([tuple(r) for r in sorted(own)]))
+        shared = docs.sparkSession.sparkContext.broadcast(index_items([tuple(r) for r in sorted(own)], least))
         marked = marked.mapInArrow(functools.partial(_mark, benchmark=shared, least=least), schema_with(docs.drop("leaks"), f"leaks {kind}"))
     return marked
