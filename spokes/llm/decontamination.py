@@ -11,8 +11,10 @@ A few changed words can move the fingerprint of a long window further than
 that.  So runs of five words are looked up along each item as well: so many
 of its shingles that a passage without any of them can't be similar enough.
 Around each find, the run of words most similar to the item is taken: the
-shared share of 5-word shingles, where a shingle that several items use
-weighs less.
+shared share of 5-word shingles.  It is taken twice, with all shingles alike and
+with those that several items of the benchmark use weighing less, and the
+higher share counts: what items have in common neither hides a copy of it
+nor the part that is an item's own.
 
 Documents are read once and never shuffled; items travel to the tasks in
 groups of bounded size.
@@ -22,7 +24,6 @@ from __future__ import annotations
 
 import functools
 import math
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -121,14 +122,31 @@ def probes_of(shingles: np.ndarray, weights: Weights, least: float) -> np.ndarra
     return shingles[np.argsort(-weights.of(shingles), kind="stable")[:n]]
 
 
-def index_items(items: list[tuple[int, str]], least: float) -> Benchmark:
-    passages, prints, users = [], {}, Counter()
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of every text."""
+    for batch in batches:
+        for _, _, data, offsets in text_slices(batch.column("text")):
+            words = words_of(data, offsets, fold=True)
+            position, values = shingles(words)
+            own = np.unique(np.stack([words.text[position].astype(np.uint64), values], axis=1), axis=0)[:, 1]
+            yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int64))], ["shingle"])
+
+
+def shared_weights(items: DataFrame) -> Weights:
+    """A shingle that n of all ``items`` use weighs 1 / n."""
+    table = items.select("text").mapInArrow(_item_shingles, "shingle long").groupBy("shingle").count().where("count > 1").toArrow()
+    found = table.column("shingle").to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(found)
+    return Weights(found[order], 1 / table.column("count").to_numpy()[order])
+
+
+def index_items(items: list[tuple[int, str]], weights: Weights, least: float) -> Benchmark:
+    passages, prints = [], {}
     for item_id, text in items:
         data = np.frombuffer((text or "").encode(), np.uint8)
         words = words_of(data, np.array([0, len(data)]), fold=True)
         n = len(words.hash)
         parts = math.ceil(n / WINDOWS[-1])
-        users.update(set(shingles(words)[1].tolist()))
         for k in range(parts if n >= WINDOWS[0] else 0):
             lo, hi = n * k // parts, n * (k + 1) // parts
             own = Words(*(x[lo:hi] for x in words))
@@ -139,8 +157,6 @@ def index_items(items: list[tuple[int, str]], least: float) -> Benchmark:
             passages.append(Passage(item_id, hi - lo - 4, np.unique(shingles(own)[1])))
         if parts > 1:
             passages.append(Passage(item_id, n - 4, np.unique(shingles(words)[1])))
-    shared = sorted((s, 1 / n) for s, n in users.items() if n > 1)
-    weights = Weights(np.array([s for s, _ in shared], np.uint64), np.array([w for _, w in shared]))
     near = np.array([0, *(1 << k for k in range(16))], np.uint64)
     indexes = []
     for length, found in sorted(prints.items()):
@@ -160,27 +176,26 @@ def index_items(items: list[tuple[int, str]], least: float) -> Benchmark:
 def most_similar(values: np.ndarray, item: Passage, weights: Weights, least: float) -> tuple[float, int]:
     """The highest similarity to ``item`` of any run of the shingles ``values``, and where that run starts.
 
-    Similarity is the weight of the shared distinct shingles over the weight
-    of all.  A run is at most ``1 / least`` times as long as the item.  If
-    none reaches ``least``, the result is below it.
+    Similarity is the share of the distinct shingles that both have, by
+    number or by weight, whichever is higher.  A run is at most ``1 / least``
+    times as long as the item.  If none reaches ``least``, the result is
+    below it.
     """
-    weight, whole, longest = weights.of(values), weights.of(item.shingles).sum(), int(item.length / least + 1e-9)
-    shared = np.where(_find(item.shingles, values)[1], weight, 0.0)
-    total = np.concatenate([[0.0], np.cumsum(shared)])
-    ahead = total[np.minimum(np.arange(len(values)) + longest, len(values))] - total[:-1]
-    starts = np.flatnonzero((shared > 0) & (ahead >= least * whole - 1e-9))
-    if not len(starts):
-        return 0.0, 0
+    inside, longest = _find(item.shingles, values)[1], int(item.length / least + 1e-9)
     order = np.argsort(values, kind="stable")
     again = np.flatnonzero(values[order[1:]] == values[order[:-1]])
     before = np.full(len(values), -1)  # where the same shingle was last
     before[order[again + 1]] = order[again]
+    end = np.minimum(np.arange(len(values)) + longest, len(values))
     best = (0.0, 0)
-    for start in starts.tolist():
-        run = slice(start, start + longest)
-        new = before[run] < start
-        score = np.cumsum(shared[run] * new) / (whole + np.cumsum((weight[run] - shared[run]) * new))
-        best = max(best, (float(score.max()), -start))
+    for weight, whole in (np.ones(len(values)), len(item.shingles)), (weights.of(values), weights.of(item.shingles).sum()):
+        shared = weight * inside
+        total = np.concatenate([[0.0], np.cumsum(shared)])
+        for start in np.flatnonzero(inside & (total[end] - total[:-1] >= least * whole - 1e-9)).tolist():
+            run = slice(start, start + longest)
+            new = before[run] < start
+            score = np.cumsum(shared[run] * new) / (whole + np.cumsum((weight[run] - shared[run]) * new))
+            best = max(best, (round(float(score.max()), 12), -start))
     return best[0], -best[1]
 
 
@@ -252,9 +267,10 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.75, items
     kind = "array<struct<item_id: bigint, similarity: double, first_word: bigint>>"
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     groups = math.ceil(items.count() / items_at_once)
+    weights = shared_weights(items)
     marked = docs.drop("leaks").withColumn("leaks", F.array().cast(kind))
     for k in range(groups):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == k).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(index_items([tuple(r) for r in sorted(own)], least))
+        shared = docs.sparkSession.sparkContext.broadcast(index_items([tuple(r) for r in sorted(own)], weights, least))
         marked = marked.mapInArrow(functools.partial(_mark, benchmark=shared, least=least), schema_with(docs.drop("leaks"), f"leaks {kind}"))
     return marked
