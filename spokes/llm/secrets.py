@@ -6,7 +6,8 @@ of tests.  A generated string uses its alphabet evenly, switches between
 kinds of characters as often as chance does and shows no correlation
 between neighbours; chi-squared, runs and serial-correlation tests check
 that against the encoding the string seems to use.  Written words rarely
-switch at all; how unlikely a string's switches are for a written word is a
+switch at all, and some letters rarely follow each other in them; how
+unlikely a string's switches and letter pairs are for a written word is a
 p-value, and a false-discovery procedure that trusts longer strings more
 picks, per text, the strings that are no words.  A string is reported if it
 is both.
@@ -18,6 +19,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -44,31 +46,54 @@ _HINTS = {
     "random": "[A-Za-z0-9+/_=-]{20}",
 }
 
-#: Character kinds of each encoding with their share of its alphabet.
+#: Characters of each encoding, the smallest alphabets first.
 ENCODINGS = {
-    "hex": {"digit": 10 / 16, "lower": 6 / 16},
-    "HEX": {"digit": 10 / 16, "upper": 6 / 16},
-    "base32": {"upper": 26 / 32, "digit": 6 / 32},
-    "base36": {"lower": 26 / 36, "digit": 10 / 36},
-    "base64": {"upper": 26 / 64, "lower": 26 / 64, "digit": 10 / 64, "other": 2 / 64},
+    "hex": digits + "abcdef",
+    "HEX": digits + "ABCDEF",
+    "lower": ascii_lowercase,
+    "upper": ascii_uppercase,
+    "base32": ascii_uppercase + "234567",
+    "base36": ascii_lowercase + digits,
+    "BASE36": ascii_uppercase + digits,
+    "letters": ascii_letters,
+    "base62": ascii_letters + digits,
+    "base64": ascii_letters + digits + "+/",
 }
 
 #: Share of neighbouring characters of different kinds in written words, names and paths.
 WORD_SWITCHES = 0.12
 
+#: How rarely each letter follows another in written text of 15 European and Asian languages, spaces left out.
+#: A word per first letter, a letter per second one: from "a", always, each step is rarer by the square root of two.
+_FOLLOWERS = (
+    "kmjinoknjnkhjglkrhigklnqol hqomdqqrikrkqlhprhomiqqqkr ironhqregrniqnfqrnqiirnrnm gnpndlnqgoqnnlhqrjlmjonrln lljiklknjpmiiglmpfgilmnmpn "
+    "hpokjmpqhqpkpnfoqenfkqpppq gmoleppjgqqiphlprnkmhmqqkq fnqqdqrqinnlnkhlrlmiiqnrqr jkjjhmjmjllklgimpihhnkrqmp fqpqeqjkjqkqqggqqqjqoqqqqk "
+    "eqqlfqqkhmjiilipqqlpkqpqml goqnemoofonhnminmqkjknqrlr ejqkeqnrgrrmmkiirqkolmqrqr gmjghnilhnmlnlimrohhmmnrml ljjhmmlmknnjjfmlrhgjjolrrl "
+    "hqppfqqqhrqjqqfmrfoimmqqnr nnnnnnnnnnnnnnnnnnnnbnnnnn flpjfnmjhrlknkhormhjkmqrnn hpikfoqmhpmjomhjroigkmmrmk goojfoqhgrrooqgorikjjjmrmr "
+    "ikkkjlnrkmojiemmrhignrrnrr elqldlqqglqqqlgqqjlqqqqqqq fqpkgpqjfqqpqjfqqniokppqkk iognennnioooomggpnliooomlo gmghgoppjqpjiiljqnhjojmpqq "
+    "fqqjeqlqfqqqqqjjqqqliqqqjl"
+)
+
+
+def _pair_evidence() -> dict[str, float]:
+    """Per letter pair: log of how much likelier it is among random letters than in written text."""
+    out = {}
+    for a, row in zip(ascii_lowercase, _FOLLOWERS.split(), strict=True):
+        shares = [2 ** ((ord("a") - ord(c)) / 2) for c in row]
+        out |= {a + b: math.log(sum(shares) / 26 / p) for b, p in zip(ascii_lowercase, shares, strict=True)}
+    return out
+
+
+PAIR_EVIDENCE = _pair_evidence()
+
 
 def _kind(c: str) -> str:
     return "digit" if c.isdigit() else "lower" if c.islower() else "upper" if c.isupper() else "other"
 
 
-def encoding_of(text: str) -> str | None:
-    """The smallest alphabet that holds every character."""
-    kinds = {_kind(c) for c in text}
-    if kinds <= {"digit", "lower"}:
-        return "hex" if not re.search("[g-z]", text) else "base36"
-    if kinds <= {"digit", "upper"}:
-        return "HEX" if not re.search("[G-Z]", text) else "base32"
-    return "base64"
+def encoding_of(text: str) -> str:
+    """The smallest alphabet that holds every character; base64 also stands for its variants."""
+    return next((name for name, alphabet in ENCODINGS.items() if set(text) <= set(alphabet)), "base64")
 
 
 def _two_sided(z: float) -> float:
@@ -83,15 +108,17 @@ def _chi_squared(x: float, freedom: int) -> float:
 def randomness(text: str) -> float:
     """The smallest p-value of the battery times the number of tests: small if ``text`` isn't random."""
     text = text.rstrip("=")
-    n, shares, kinds = len(text), ENCODINGS[encoding_of(text)], [_kind(c) for c in text]
-    seen = Counter(kinds)
-    uneven = _chi_squared(sum((seen[k] - n * p) ** 2 / (n * p) for k, p in shares.items()), len(shares) - 1)
+    n, alphabet, kinds = len(text), ENCODINGS[encoding_of(text)], [_kind(c) for c in text]
+    size, seen = len(alphabet), Counter(kinds)
+    shares = {k: m / size for k, m in Counter(map(_kind, alphabet)).items()}
     letters = Counter(text)  # every character against an even use of the alphabet
-    size = {"hex": 16, "HEX": 16, "base32": 32, "base36": 36, "base64": 64}[encoding_of(text)]
     crowded = _chi_squared(sum(v * v for v in letters.values()) * size / n - n, size - 1)
-    change = 1 - sum(p * p for p in shares.values())
-    switches = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
-    runs = _two_sided((switches - (n - 1) * change) / math.sqrt((n - 1) * change * (1 - change)))
+    uneven = runs = 1.0
+    if len(shares) > 1:
+        uneven = _chi_squared(sum((seen[k] - n * p) ** 2 / (n * p) for k, p in shares.items()), len(shares) - 1)
+        change = 1 - sum(p * p for p in shares.values())
+        switches = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
+        runs = _two_sided((switches - (n - 1) * change) / math.sqrt((n - 1) * change * (1 - change)))
     codes = [ord(c) for c in text]
     mean = sum(codes) / n
     spread = sum((c - mean) ** 2 for c in codes) or 1.0
@@ -100,9 +127,12 @@ def randomness(text: str) -> float:
 
 
 def wordlike(text: str) -> float:
-    """How likely a written string of this length switches between kinds of characters as often."""
+    """How likely a written string of this length switches between kinds of characters as often and has letter pairs as rare."""
     n, k = len(text) - 1, sum(_kind(a) != _kind(b) for a, b in zip(text, text[1:], strict=False))
-    return math.fsum(math.comb(n, i) * WORD_SWITCHES**i * (1 - WORD_SWITCHES) ** (n - i) for i in range(k, n + 1)) if n < 400 else math.exp(-2 * n * max(0.0, k / n - WORD_SWITCHES) ** 2)
+    switches = math.fsum(math.comb(n, i) * WORD_SWITCHES**i * (1 - WORD_SWITCHES) ** (n - i) for i in range(k, n + 1)) if n < 400 else math.exp(-2 * n * max(0.0, k / n - WORD_SWITCHES) ** 2)
+    folded = text.lower()
+    # a likelihood ratio divides a p-value; common pairs take no evidence away
+    return switches * math.exp(-max(0.0, sum(PAIR_EVIDENCE.get(a + b, 0.0) for a, b in zip(folded, folded[1:], strict=False))))
 
 
 def discoveries(p_values: list[float], lengths: list[int], rate: float) -> list[bool]:
