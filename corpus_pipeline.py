@@ -21,7 +21,10 @@ from spokes.sources.writers import write_and_read
 
 def keep_recognised_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without a letter; all others belong to some language."""
-    found = language.identify(docs, language.fit(docs.where(~is_held_out())))
+    model = language.fit(docs.where(~is_held_out()))
+    if not model.members:  # no text has a label to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
