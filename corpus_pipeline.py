@@ -29,9 +29,22 @@ def keep_recognised_languages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents linked by near-duplicate texts, keep the one with the smallest id."""
-    extra = near_duplicates.components(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Of the rows linked by near-duplicate texts, keep one with the smallest id; texts without words all stay.
+
+    Ids may be null or repeated, so rows are told apart by id and text.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    linked = near_duplicates.components(keyed.select(F.col("row_key").alias("doc_id"), "text")).where("n_shingles > 0")
+    rows = linked.groupBy(F.col("doc_id").alias("row_key")).agg(F.min("component_id").alias("component_id"), F.count("*").alias("n_rows"))
+    rows = write_and_read(rows.join(keyed.select("row_key", "doc_id").distinct(), "row_key"), work_dir(spark, "near-duplicate-rows"))
+    smallest = F.min_by(F.struct("row_key", "n_rows"), F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = rows.groupBy("component_id").agg(smallest.alias("kept")).select("kept.*")
+    others = rows.join(kept.where("n_rows = 1"), "row_key", "left_anti").select("row_key")
+    single = keyed.join(others, "row_key", "left_anti").select(*docs.columns)
+    repeated = kept.where("n_rows > 1").select("row_key")
+    if repeated.isEmpty():
+        return single
+    return single.union(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
