@@ -91,8 +91,9 @@ def limits(measured: DataFrame, reach: float = 6.0, least_rows: int = 100) -> Da
     """Lower and upper limit of every measure per language and source.
 
     A limit lies ``reach`` times the distance between median and quartile
-    beyond the median.  A group with fewer than ``least_rows`` texts uses its
-    language's sketch, and one whose language is as small the overall sketch.
+    beyond the median.  A group with fewer than ``least_rows`` texts blends
+    its limits with its language's, in proportion to its number of texts, and
+    a language as small blends its own with the overall ones.
     """
     values = measured.where("n_words > 0").select("lang", "source", *(F.expr(e).cast("double").alias(m) for m, (e, _) in MEASURES.items()))
     groups = values.groupBy("lang", "source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
@@ -102,9 +103,13 @@ def limits(measured: DataFrame, reach: float = 6.0, least_rows: int = 100) -> Da
     joined = groups.alias("g").join(languages, F.col("g.lang").eqNullSafe(F.col("l.lang"))).join(F.broadcast(overall))
     out = [F.col("g.lang").alias("lang"), F.col("g.source").alias("source")]
     for m, (_, least) in MEASURES.items():
-        sketch = F.when(F.col("g.n") >= least_rows, F.col(f"g.{m}")).when(F.col("l.n") >= least_rows, F.col(f"l.{m}")).otherwise(F.col(f"o.{m}"))
-        low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-        out += [(mid - F.greatest((mid - low) * reach, F.lit(least))).alias(f"{m}_min"), (mid + F.greatest((high - mid) * reach, F.lit(least))).alias(f"{m}_max")]
+        lower = upper = None
+        for level in "olg":  # overall, language, group
+            low, mid, high = (F.kll_sketch_get_quantile_double(f"{level}.{m}", F.lit(q)) for q in (0.25, 0.5, 0.75))
+            own = mid - F.greatest((mid - low) * reach, F.lit(least)), mid + F.greatest((high - mid) * reach, F.lit(least))
+            share = F.least(F.lit(1.0), F.col(f"{level}.n") / least_rows)
+            lower, upper = own if lower is None else (share * x + (1 - share) * y for x, y in zip(own, (lower, upper), strict=True))
+        out += [lower.alias(f"{m}_min"), upper.alias(f"{m}_max")]
     return joined.select(*out)
 
 
