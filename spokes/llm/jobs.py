@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm import bpe, decontamination, language, language_model, near_duplicates, quality, repeats, secrets, token_counts, url_filter
+from spokes.llm import bpe, decontamination, divergence, language, language_model, near_duplicates, quality, repeated_lines, repeats, secrets, token_counts, url_filter, whitening
 from spokes.llm.tokenizer_files import tokenizer_path
 from spokes.sources.tables import table_path
 
@@ -76,3 +76,18 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes seen earlier."""
     return repeats.digest(repeats.remove_repeats(read(spark, data_dir, "documents")))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the words that set each one apart."""
+    return divergence.audit_sources(read(spark, data_dir, "documents"))
+
+
+def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines that an earlier one has."""
+    return repeated_lines.digest(repeated_lines.drop_repeated_lines(read(spark, data_dir, "documents")))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest principal axes, scaled to variance one."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"))
