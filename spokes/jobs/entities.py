@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from spokes.operators import customers as cust
 from spokes.operators import entities as ent
+from spokes.operators import feed_changes
 from spokes.session import work_dir
-from spokes.sources.schemas import CUSTOMER_ACCOUNTS, ORDER_HEADERS, ORDER_LINES, PRODUCTS
+from spokes.sources.committed import TableFolder
+from spokes.sources.schemas import CUSTOMER_ACCOUNTS, EXPOSED_ENTITIES, ORDER_HEADERS, ORDER_LINES, PRODUCTS
 from spokes.sources.tables import SalesData
-from spokes.sources.writers import write_table
+from spokes.sources.writers import write_and_read, write_table
 
 DEFAULT_NOW = dt.datetime(2026, 7, 1)
 
@@ -182,3 +184,51 @@ def read_entity(
     table = _entity_table(d, entity)
     key = SALES_TABLES[EXPOSED_ENTITIES[entity]].primary_key
     return cust.entity_read(table, key[0], columns, where, order_by or list(key), limit)
+
+
+def _scratch(spark: SparkSession, job: str):
+    """A function that stores intermediate results of one run."""
+    folder = work_dir(spark, f"{job}_steps")
+    steps = iter(range(1_000_000))
+    return lambda df: write_and_read(df, f"{folder}/{next(steps)}")
+
+
+def _refused(settled: DataFrame) -> DataFrame:
+    return settled.where("fault IS NOT NULL").select(_feed_name(), F.col("at.id").alias("RequestID"), "table", "action", F.col("fault").alias("Reason"))
+
+
+def _feed_name() -> F.Column:
+    return F.when(F.col("at.feed") == 0, "entity_requests").otherwise("keyed_requests").alias("Feed")
+
+
+def apply_product_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all Product requests under the table's constraints; write the new products and the refused requests."""
+    d = SalesData(spark, data_dir)
+    requests = feed_changes.both_feeds(ent.requests_for(d.requests, "Product"), d.keyed_requests.limit(0))
+    new, settled = feed_changes.apply_product_requests(d.products, requests, d.raw("order_lines"), d.categories, d.models, _scratch(spark, "products"))
+    folder = TableFolder(spark, out_dir or work_dir(spark, "products"))
+    return folder.replace({"products": new, "refused_requests": _refused(settled)})["products"]
+
+
+def apply_catalog_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the requests for categories, models, descriptions and their links; write the four tables and each outcome."""
+    d = SalesData(spark, data_dir)
+    tables = {name: d.raw(name) for name in ("product_categories", "product_models", "product_descriptions", "model_descriptions")}
+    new, settled = feed_changes.apply_catalog_requests(tables, d.products, feed_changes.both_feeds(d.requests, d.keyed_requests), _scratch(spark, "catalog"))
+    entity = F.create_map(*[F.lit(x) for name, table in EXPOSED_ENTITIES.items() for x in (table, name)])
+    accepted = F.col("fault").isNull()
+    outcomes = settled.select(
+        _feed_name(), F.col("at.id").alias("RequestID"), entity[F.col("table")].alias("Entity"), F.col("action").alias("Action"),
+        accepted.alias("Applied"), F.when(accepted, F.col("new_key")).alias("NewID"), F.col("fault").alias("Reason"),
+    )
+    folder = TableFolder(spark, out_dir or work_dir(spark, "catalog"))
+    return folder.replace({**new, "request_outcomes": outcomes})["request_outcomes"].drop("Reason")
+
+
+def apply_address_link_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the CustomerAddress requests of both feeds; write the new links and the refused requests."""
+    d = SalesData(spark, data_dir)
+    requests = feed_changes.both_feeds(d.requests, d.keyed_requests)
+    new, settled = feed_changes.apply_address_link_requests(d.raw("account_addresses"), requests, d.raw("customer_accounts"), d.raw("postal_addresses"), _scratch(spark, "address_links"))
+    folder = TableFolder(spark, out_dir or work_dir(spark, "address_links"))
+    return folder.replace({"account_addresses": new, "refused_requests": _refused(settled)})["account_addresses"]

@@ -6,12 +6,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokes.operators import integrity
+from spokes.operators import clean_load, integrity
 from spokes.operators.keys import next_id
 from spokes.session import work_dir
+from spokes.sources.committed import TableFolder
 from spokes.sources.schemas import ERROR_LOG, SALES_TABLES
 from spokes.sources.tables import SalesData
-from spokes.sources.writers import write_table
+from spokes.sources.writers import write_and_read, write_table
 
 DEFAULT_NOW = dt.datetime(2026, 7, 1)
 LOGGED_TABLES = ("customer_accounts", "products", "order_headers", "order_lines")
@@ -89,3 +90,19 @@ def log_validation_errors(
 
 def format_error_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return integrity.format_errors(log_validation_errors(spark, data_dir, out_dir))
+
+
+def constraint_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load all ten tables as a database with its constraints on would hold them.
+
+    Writes the accepted rows of each table, and the refused ones apart with
+    the constraints they break; returns one row per refused row.
+    """
+    change = TableFolder(spark, out_dir or work_dir(spark, "clean_load")).begin()
+    scratch = work_dir(spark, "clean_load_steps")
+    steps = iter(range(1_000_000))
+    store = lambda df: write_and_read(df, f"{scratch}/{next(steps)}")
+    refused = clean_load.split_clean(raw_tables(spark, data_dir), store, change.write)
+    refused = change.write("refused_rows", refused)
+    change.commit()
+    return refused

@@ -66,6 +66,19 @@ def _union(frames: list[DataFrame], tables: Mapping[str, DataFrame] | None = Non
     return out
 
 
+def null_failures(spec: TableSpec) -> list[F.Column]:
+    return [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in spec.required]
+
+
+def domain_failures(spec: TableSpec) -> list[F.Column]:
+    too_long = [F.when(_too_long(c, n), F.lit(f"length:{c}")) for c, n in spec.lengths]
+    return too_long + [F.when(~F.col(c).between(0, 255), F.lit(f"range:{c}")) for c in spec.tiny]
+
+
+def rule_failures(spec: TableSpec) -> list[F.Column]:
+    return [F.when(~F.coalesce(F.expr(rule), F.lit(True)), F.lit(name)) for name, rule in spec.checks]
+
+
 def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows whose required columns are NULL: ``not_null:<column>``."""
     frames = []
@@ -73,10 +86,8 @@ def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
         if name not in tables:
             continue
         df = tables[name]
-        required = spec.required
-        any_null = F.greatest(*[F.col(c).isNull() for c in required])
-        failures = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in required]
-        frames.append(_explode_failures(df.where(any_null), spec, failures))
+        any_null = F.greatest(*[F.col(c).isNull() for c in spec.required])
+        frames.append(_explode_failures(df.where(any_null), spec, null_failures(spec)))
     return _union(frames, tables).dropDuplicates(VIOLATION_COLUMNS)
 
 
@@ -101,8 +112,7 @@ def check_domains(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, spec in SALES_TABLES.items():
         if name not in tables or name == "order_lines":
             continue
-        failures = [F.when(_too_long(c, n), F.lit(f"length:{c}")) for c, n in spec.lengths]
-        failures += [F.when(~F.col(c).between(0, 255), F.lit(f"range:{c}")) for c in spec.tiny]
+        failures = domain_failures(spec)
         if failures:
             frames.append(_explode_failures(tables[name], spec, failures))
     return _union(frames, tables).dropDuplicates(VIOLATION_COLUMNS)
@@ -161,38 +171,35 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames, tables, "TableName string, ConstraintName string, Value string, Rows bigint")
 
 
+def broken_references(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """``RowKey``, ``ConstraintName`` and ``MissingValue`` of references to rows that ``parents`` lack.
+
+    All references of a table go through one aggregation: the distinct
+    (reference, value) pairs meet the parents' keys, and only the missing
+    ones (normally few) are matched back to the rows.  A value that most rows
+    share costs one row per task, not one oversized task.
+    """
+    references = [fk for fk in spec.foreign_keys if fk.parent in parents]
+    values = [F.struct(F.lit(fk.column).alias("column"), F.lit(fk.parent).alias("parent"), F.col(fk.column).cast("long").alias("value")) for fk in references]
+    named = rows.select(_key(spec).alias("RowKey"), F.inline(F.array(*values))).where("value IS NOT NULL")
+    keys = {fk.parent: parents[fk.parent].select(F.lit(fk.parent).alias("parent"), F.col(fk.parent_column).cast("long").alias("value")) for fk in references}
+    known = _union(list(keys.values()))
+    missing = named.select("column", "parent", "value").distinct().join(known, ["parent", "value"], "left_anti")
+    return named.join(missing.select("column", "value"), ["column", "value"], "left_semi").select(
+        "RowKey", F.concat(F.lit("fk:"), "column").alias("ConstraintName"), F.col("value").alias("MissingValue")
+    )
+
+
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows whose non-NULL reference matches no row of the parent table.
 
-    The distinct referenced values are compared with the parent keys
-    first; only the (normally few) missing values are then matched back to
-    the child rows.  The large child table is never shuffled on the
-    reference column, so a value that most rows share (a hot customer or
-    product) costs one partial aggregation, not one oversized task.
     Of several missing values under one key, the smallest is named.
     """
-    frames = []
-    for name, spec in SALES_TABLES.items():
-        if name not in tables:
-            continue
-        for fk in spec.foreign_keys:
-            if fk.parent not in tables:
-                continue
-            parent_keys = tables[fk.parent].select(F.col(fk.parent_column).alias("_ref"))
-            child = tables[name].where(F.col(fk.column).isNotNull())
-            missing = (
-                child.select(F.col(fk.column).alias("_ref"))
-                .distinct()
-                .join(parent_keys, "_ref", "left_anti")
-            )
-            frames.append(
-                child.join(missing, child[fk.column] == missing["_ref"], "left_semi").select(
-                    F.lit(name).alias("TableName"),
-                    F.lit(f"fk:{fk.column}").alias("ConstraintName"),
-                    _key(spec).alias("RowKey"),
-                    F.col(fk.column).alias("MissingValue"),
-                )
-            )
+    frames = [
+        broken_references(tables[name], spec, tables).withColumn("TableName", F.lit(name))
+        for name, spec in SALES_TABLES.items()
+        if name in tables and any(fk.parent in tables for fk in spec.foreign_keys)
+    ]
     return _union(frames, tables, VIOLATION_SCHEMA + ", MissingValue bigint").groupBy(*VIOLATION_COLUMNS).agg(F.min("MissingValue").alias("MissingValue"))
 
 
@@ -202,8 +209,7 @@ def check_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, spec in SALES_TABLES.items():
         if name not in tables or not spec.checks:
             continue
-        failures = [F.when(~F.coalesce(F.expr(pred), F.lit(True)), F.lit(rule)) for rule, pred in spec.checks]
-        frames.append(_explode_failures(tables[name], spec, failures))
+        frames.append(_explode_failures(tables[name], spec, rule_failures(spec)))
     return _union(frames, tables).dropDuplicates(VIOLATION_COLUMNS)
 
 

@@ -304,6 +304,27 @@ ENTITY_REQUESTS = TableSpec(
     primary_key=("RequestID",),
 )
 
+# The later part of the feed: each key column of the row that a request names has a column.
+KEYED_REQUESTS = TableSpec(
+    name="keyed_requests",
+    columns=(
+        _c("RequestID", ID, True),
+        _c("Entity", STR, True),
+        _c("Action", STR, True),
+        _c("CustomerID", ID),
+        _c("AddressID", ID),
+        _c("ProductCategoryID", ID),
+        _c("ProductModelID", ID),
+        _c("ProductDescriptionID", ID),
+        _c("Culture", STR),
+        _c("Body", STR),
+        _c("SentAt", TS, True),
+        _c("ReceivedAt", TS, True),
+        _c("ClientName", STR),
+    ),
+    primary_key=("RequestID",),
+)
+
 OFFER_FEED = TableSpec(
     name="offer_feed",
     columns=(_c("LineNumber", ID, True), _c("RawLine", STR, True)),
@@ -365,6 +386,7 @@ SALES_TABLES: dict[str, TableSpec] = {
 ALL_TABLES: dict[str, TableSpec] = {
     **SALES_TABLES,
     ENTITY_REQUESTS.name: ENTITY_REQUESTS,
+    KEYED_REQUESTS.name: KEYED_REQUESTS,
     OFFER_FEED.name: OFFER_FEED,
 }
 

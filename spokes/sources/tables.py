@@ -123,6 +123,10 @@ class SalesData:
         # de-duplication hash-based (string columns as keys, no string buffers)
         return self.raw("entity_requests").distinct()
 
+    @property
+    def keyed_requests(self) -> DataFrame:
+        return self.raw("keyed_requests").distinct()
+
     # catalog tables (one row per key already) -------------------------------
     @property
     def products(self) -> DataFrame:
