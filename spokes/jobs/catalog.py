@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from spokes.operators import catalog
 from spokes.session import work_dir
+from spokes.sources.committed import TableFolder
 from spokes.sources.tables import SalesData
-from spokes.sources.writers import write_table
 
 
 def all_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,16 +41,15 @@ def description_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_product_descriptions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the description view partitioned by culture, violations apart.
 
-    Each refresh writes the whole table anew into its own folder (nothing is
-    updated in place).  Partition folders use the culture code without its
+    Each refresh replaces the whole table and its violations together.  Partition folders use the culture code without its
     padding; the stored rows keep the padded code.
     """
     out = out_dir or work_dir(spark, "product_descriptions")
     view = product_descriptions(spark, data_dir)
     good, bad = catalog.split_unique_descriptions(view)
-    write_table(good.withColumn("culture_code", F.rtrim("Culture")), f"{out}/product_descriptions", ["culture_code"])
-    write_table(bad, f"{out}/product_descriptions_violations")
-    return spark.read.parquet(f"{out}/product_descriptions").select(*good.columns)
+    tables = {"product_descriptions": good.withColumn("culture_code", F.rtrim("Culture")), "product_descriptions_violations": bad}
+    stored = TableFolder(spark, out).replace(tables, {"product_descriptions": ["culture_code"]})
+    return stored["product_descriptions"].select(*good.columns)
 
 
 def product_margin_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from spokes.operators import entities as ent
 from spokes.operators import feed_changes
 from spokes.session import work_dir
 from spokes.sources.committed import TableFolder
-from spokes.sources.schemas import CUSTOMER_ACCOUNTS, EXPOSED_ENTITIES, ORDER_HEADERS, ORDER_LINES, PRODUCTS
+from spokes.sources.schemas import EXPOSED_ENTITIES, ORDER_HEADERS
 from spokes.sources.tables import SalesData
-from spokes.sources.writers import write_and_read, write_table
+from spokes.sources.writers import write_and_read
 
 DEFAULT_NOW = dt.datetime(2026, 7, 1)
 
@@ -46,12 +46,12 @@ def insert_customers(spark: SparkSession, data_dir: str, out_dir: str | None = N
     d = SalesData(spark, data_dir)
     rows = ent.insert_customers(d.raw("customer_accounts"), d.requests, now)
     out = out_dir or work_dir(spark, "customer_accounts")
-    path = f"{out}/inserted_customers"
-    write_table(rows, path)
-    inserted = spark.read.parquet(path).select(*rows.columns)
+    change = TableFolder(spark, out).begin()
+    inserted = change.write("inserted_customers", rows)
     # the new table state: existing rows plus the inserted ones
     before = d.raw("customer_accounts")
-    write_table(before.unionByName(inserted.select(*before.columns)), f"{out}/customer_accounts")
+    change.write("customer_accounts", before.unionByName(inserted.select(*before.columns)))
+    change.commit()
     return inserted
 
 
@@ -60,16 +60,16 @@ def create_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
     d = SalesData(spark, data_dir)
     rows = ent.create_orders(d.raw("order_headers"), d.requests, now)
     out = out_dir or work_dir(spark, "order_headers")
-    path = f"{out}/created_orders"
-    write_table(rows, path)
-    created = spark.read.parquet(path).select(*rows.columns)
+    change = TableFolder(spark, out).begin()
+    created = change.write("created_orders", rows)
     full = created.select(
         *[
             F.col(c) if c in created.columns else F.lit(None).cast(ORDER_HEADERS.schema[c].dataType).alias(c)
             for c in ORDER_HEADERS.column_names
         ]
     )
-    write_table(d.raw("order_headers").unionByName(full), f"{out}/order_headers")
+    change.write("order_headers", d.raw("order_headers").unionByName(full))
+    change.commit()
     return created
 
 
@@ -77,8 +77,7 @@ def apply_product_updates(spark: SparkSession, data_dir: str, out_dir: str | Non
     d = SalesData(spark, data_dir)
     new = ent.apply_product_updates(d.products, d.requests, now)
     out = out_dir or work_dir(spark, "products")
-    write_table(new, f"{out}/products")
-    return spark.read.schema(PRODUCTS.schema).parquet(f"{out}/products")
+    return TableFolder(spark, out).replace({"products": new})["products"]
 
 
 def delete_cancelled_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,9 +86,7 @@ def delete_cancelled_orders(spark: SparkSession, data_dir: str, out_dir: str | N
     kept, deleted = ent.delete_where(d.headers, F.col("Status") == 6)
     lines = ent.cascade_delete(d.lines, deleted, "SalesOrderID")
     out = out_dir or work_dir(spark, "cancelled_orders")
-    write_table(lines, f"{out}/order_lines")
-    write_table(kept, f"{out}/order_headers")
-    return spark.read.schema(ORDER_HEADERS.schema).parquet(f"{out}/order_headers")
+    return TableFolder(spark, out).replace({"order_lines": lines, "order_headers": kept})["order_headers"]
 
 
 def delete_orders_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,10 +96,7 @@ def delete_orders_by_key(spark: SparkSession, data_dir: str, out_dir: str | None
         d.raw("order_headers").dropDuplicates(["SalesOrderID", "ModifiedDate"]), d.lines, keys
     )
     out = out_dir or work_dir(spark, "deleted_orders")
-    write_table(report, f"{out}/deleted_order_keys")
-    write_table(lines, f"{out}/order_lines")
-    write_table(headers, f"{out}/order_headers")
-    return spark.read.parquet(f"{out}/deleted_order_keys").select(*report.columns)
+    return TableFolder(spark, out).replace({"deleted_order_keys": report, "order_lines": lines, "order_headers": headers})["deleted_order_keys"]
 
 
 def blocked_customer_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +116,7 @@ def apply_customer_requests(spark: SparkSession, data_dir: str, out_dir: str | N
     rules = ent.customer_rules(blocked=customer_blockers(d))
     new, _ = ent.apply_requests(d.customers, ent.requests_for(d.requests, "Customers"), rules)
     out = out_dir or work_dir(spark, "customer_accounts")
-    write_table(new, f"{out}/customer_accounts")
-    return spark.read.schema(CUSTOMER_ACCOUNTS.schema).parquet(f"{out}/customer_accounts")
+    return TableFolder(spark, out).replace({"customer_accounts": new})["customer_accounts"]
 
 
 def apply_order_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -132,9 +125,8 @@ def apply_order_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     rules = ent.order_rules(d.raw("customer_accounts"))
     new, deleted = ent.apply_requests(d.headers, ent.requests_for(d.requests, "SalesOrderHeader"), rules)
     out = out_dir or work_dir(spark, "order_headers")
-    write_table(new, f"{out}/order_headers")
-    write_table(ent.cascade_delete(d.lines, deleted, "SalesOrderID"), f"{out}/order_lines")
-    return spark.read.schema(ORDER_HEADERS.schema).parquet(f"{out}/order_headers")
+    lines = ent.cascade_delete(d.lines, deleted, "SalesOrderID")
+    return TableFolder(spark, out).replace({"order_headers": new, "order_lines": lines})["order_headers"]
 
 
 def apply_line_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -148,8 +140,7 @@ def apply_line_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     rules = ent.line_rules(d.headers.select("SalesOrderID"), d.products.select("ProductID"))
     new, _ = ent.apply_requests(d.lines, ent.requests_for(d.requests, "SalesOrderDetail"), rules)
     out = out_dir or work_dir(spark, "order_lines")
-    write_table(new, f"{out}/order_lines")
-    return spark.read.schema(ORDER_LINES.schema).parquet(f"{out}/order_lines")
+    return TableFolder(spark, out).replace({"order_lines": new})["order_lines"]
 
 
 def _entity_table(d: SalesData, entity: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from spokes.operators import clean_load, integrity
@@ -62,9 +63,7 @@ def validate_order_lines(
         n_bad = bad.select("SalesOrderDetailID").distinct().count()
         if n_bad:
             raise ValueError(f"order line batch rejected: {n_bad} lines break constraints")
-    write_table(bad, f"{out}/order_lines_quarantine")
-    write_table(good, f"{out}/order_lines")
-    return spark.read.parquet(f"{out}/order_lines").select(*good.columns)
+    return TableFolder(spark, out).replace({"order_lines_quarantine": bad, "order_lines": good})["order_lines"]
 
 
 def log_validation_errors(
@@ -74,22 +73,34 @@ def log_validation_errors(
     now: dt.datetime = DEFAULT_NOW,
     user: str = "loader",
 ) -> DataFrame:
-    """Append one error-log entry per violation to the error log table and return the new entries."""
+    """Append one error-log entry per violation to the error log and return the new entries.
+
+    Each run's entries are a folder of the log, so earlier ones stay as they are.
+    """
     out = out_dir or work_dir(spark, "error_log")
     log_path = f"{out}/error_log"
-    try:
-        existing = spark.read.schema(ERROR_LOG.schema).parquet(log_path)
-        first = next_id(existing, "ErrorLogID")
-    except Exception:  # no log written yet
-        first = 1
+    existing = stored_error_log(spark, out)
+    first = 1 if existing is None else next_id(existing, "ErrorLogID")
     violations = integrity.violations_for_log(raw_tables(spark, data_dir, LOGGED_TABLES))
     entries = integrity.log_errors(violations, now, user, first)
     write_table(entries, f"{log_path}/batch={first}")
     return spark.read.parquet(f"{log_path}/batch={first}").select(*ERROR_LOG.column_names)
 
 
+def stored_error_log(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """All entries of the error log in ``out_dir``, or None if there is no log yet."""
+    try:
+        return spark.read.schema(ERROR_LOG.schema).parquet(f"{out_dir}/error_log")
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def format_error_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return integrity.format_errors(log_validation_errors(spark, data_dir, out_dir))
+    """The stored error log as text; the extracts are only checked if there is no log yet."""
+    log = stored_error_log(spark, out_dir) if out_dir else None
+    return integrity.format_errors(log_validation_errors(spark, data_dir, out_dir) if log is None else log)
 
 
 def constraint_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

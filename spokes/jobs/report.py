@@ -66,3 +66,7 @@ def cross_filter_by_color(spark: SparkSession, data_dir: str, color: str = "Red"
 
 def revenue_by_date_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.revenue_by_date_hierarchy(SalesData(spark, data_dir).headers)
+
+
+def sales_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.sales_matrix(report_model(spark, data_dir))

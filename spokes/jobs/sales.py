@@ -77,3 +77,8 @@ def revenue_by_customer_country(spark: SparkSession, data_dir: str) -> DataFrame
     return sales.revenue_by_customer_country(
         d.raw("customer_accounts"), d.headers, d.raw("account_addresses"), d.raw("postal_addresses")
     )
+
+
+def also_bought_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    d = SalesData(spark, data_dir)
+    return sales.also_bought_products(d.products, d.raw("order_lines"), n)

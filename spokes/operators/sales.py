@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokes.functions.money import line_total, round_half_away, rounded_mean, total_due
@@ -619,3 +619,33 @@ SELECT min(a.CountryRegion) AS CountryRegion, CAST(count(*) AS BIGINT) AS Custom
 FROM c LEFT JOIN o ON o.CustomerID = c.CustomerID LEFT JOIN a ON a.AddressID = o.AddressID
 GROUP BY lower(rtrim(a.CountryRegion))
 """
+
+
+def also_bought_products(products: DataFrame, lines: DataFrame, n: int = 5) -> DataFrame:
+    """For each product, the ``n`` others that most orders hold together with it.
+
+    Each order's distinct products are paired once, in id order, and counted
+    in both directions afterwards.  Of a product's partners each task only
+    hands on the best ``n``, however common the product is.
+    """
+    known = products.select("ProductID")
+    baskets = lines.select("SalesOrderID", "ProductID").join(known, "ProductID", "left_semi").where("SalesOrderID IS NOT NULL")
+    baskets = baskets.repartition("SalesOrderID").dropDuplicates(["SalesOrderID", "ProductID"])
+    other = baskets.select("SalesOrderID", F.col("ProductID").alias("OtherProductID"))
+    together = baskets.join(other, "SalesOrderID").where("ProductID < OtherProductID").groupBy("ProductID", "OtherProductID").agg(F.count(F.lit(1)).alias("OrdersTogether"))
+    directions = F.array(F.struct("ProductID", "OtherProductID"), F.struct(F.col("OtherProductID").alias("ProductID"), F.col("ProductID").alias("OtherProductID")))
+    ranked = together.select(F.inline(directions), "OrdersTogether").withColumn(
+        "Rank", F.row_number().over(Window.partitionBy("ProductID").orderBy(F.desc("OrdersTogether"), "OtherProductID"))
+    )
+    orders = baskets.groupBy("ProductID").agg(F.count(F.lit(1)).alias("Orders"))
+    return ranked.where(F.col("Rank") <= n).join(orders, "ProductID").select("ProductID", "Rank", "OtherProductID", "OrdersTogether", "Orders")
+
+
+ALSO_BOUGHT_PRODUCTS_SQL = """
+WITH b AS (SELECT DISTINCT SalesOrderID, ProductID FROM order_lines WHERE ProductID IN (SELECT ProductID FROM products)),
+t AS (SELECT x.ProductID, y.ProductID AS OtherProductID, count(*) AS OrdersTogether
+      FROM b x JOIN b y ON x.SalesOrderID = y.SalesOrderID AND x.ProductID <> y.ProductID GROUP BY ALL)
+SELECT ProductID, CAST(row_number() OVER (PARTITION BY ProductID ORDER BY OrdersTogether DESC, OtherProductID) AS INT) AS Rank,
+       OtherProductID, OrdersTogether, (SELECT count(*) FROM b WHERE b.ProductID = t.ProductID) AS Orders
+FROM t QUALIFY Rank <= 5
+"""

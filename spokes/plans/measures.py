@@ -280,3 +280,55 @@ class ReportModel:
             aggs = [a().alias(k) for k, (a, _) in parts.items()]
         agg = df.groupBy("_g").agg(label_agg(), *aggs)
         return agg.select("_g", "_label", *finals), True
+
+    # -- several grouping columns, with subtotals ------------------------------
+    def matrix(self, measures: Sequence[str], by: Sequence[GroupBy], filters: dict[str, Column] | None = None) -> DataFrame:
+        """Measures by several columns, with recomputed subtotals from the last column to the first.
+
+        ``Level`` is the number of columns a row is grouped by; the others are
+        NULL in it.  The total (level 0) is always there.  A group shows the
+        smallest label that its whole table has for it.  Every column must be
+        reachable from every measure's table.
+        """
+        filters = filters or {}
+        homes: dict[str, list[Measure]] = {}
+        for m in measures:
+            homes.setdefault(MEASURES[m].home, []).append(MEASURES[m])
+        unreachable = [(h, g.name) for h in homes for g in by if self._path(h, g.table) is None]
+        if unreachable:
+            raise ValueError(f"no relationship leads from {unreachable[0][0]} to {unreachable[0][1]}")
+        keys, names = [f"_g{i}" for i in range(len(by))], [MEASURES[m].name for m in measures]
+        level = F.lit(len(by)) - F.bit_count(F.grouping_id())
+        spark = next(iter(self.tables.values())).sparkSession
+        stacked = spark.range(1).select(F.lit(0).alias("Level"))
+        for home, ms in homes.items():
+            parts = {name: part for m in ms for name, part in m.parts.items()}
+            rows = self._with_groups(home, by, filters, parts)
+            sums = rows.rollup(*keys).agg(level.alias("Level"), *[merge().alias(name) for name, (_, merge) in parts.items()])
+            stacked = stacked.unionByName(sums.select("Level", *keys, *[m.final().cast(m.output_type).alias(m.name) for m in ms]), allowMissingColumns=True)
+        # each measure comes from one table, so a group has one value of it
+        out = stacked.groupBy("Level", *keys).agg(*[F.max(n).alias(n) for n in names])
+        out = out.where((F.col("Level") == 0) | F.coalesce(*[F.col(n).cast("string") for n in names]).isNotNull())
+        for key, g in zip(keys, by, strict=True):
+            shown = g.label() if g.label is not None else g.key()
+            labels = self.tables[g.table].groupBy(g.key().alias("_key")).agg(F.min(shown).alias(g.name)).where("_key IS NOT NULL")
+            out = out.join(labels, F.col(key) == F.col("_key"), "left").drop("_key")
+        return out.select(F.col("Level").cast("int"), *[g.name for g in by], *names)
+
+    def _with_groups(self, table: str, by: Sequence[GroupBy], filters: dict[str, Column], parts: dict | None = None) -> DataFrame:
+        """Rows of ``table`` with all group keys that it leads to.
+
+        With ``parts``, rows are first summed up per reference, so that a fact
+        table is small before it meets its dimensions.
+        """
+        rows = self.restricted(table, filters)
+        own = [(i, g) for i, g in enumerate(by) if g.table == table]
+        parents = [r for r in RELATIONSHIPS[table] if any(self._path(r[1], g.table) is not None for g in by)]
+        rows = rows.withColumns({f"_g{i}": g.key() for i, g in own}) if own else rows
+        if parts is not None:
+            rows = rows.groupBy(*[fk for fk, _, _ in parents], *[f"_g{i}" for i, _ in own]).agg(*[a().alias(name) for name, (a, _) in parts.items()])
+        for fk, parent, pk in parents:
+            above = self._with_groups(parent, by, filters)
+            above = above.select(F.col(pk).alias("_parent"), *[c for c in above.columns if c.startswith("_g")])
+            rows = rows.join(above, F.col(fk) == F.col("_parent"), "left").drop("_parent")
+        return rows

@@ -221,3 +221,28 @@ SELECT format('{{:,}}', Orders) AS Orders,
        format('{{:,}}', Products) AS Products
 FROM k
 """
+
+
+def sales_matrix(model: ReportModel) -> DataFrame:
+    """Products, units, line revenue and mean unit price by category and colour, with subtotals."""
+    by = [
+        GroupBy("categories", "Category", lambda: ci_key("Name"), lambda: F.col("Name")),
+        GroupBy("products", "Color", lambda: ci_key("Color"), lambda: F.col("Color")),
+    ]
+    return model.matrix(["product_count", "total_quantity", "total_line_revenue", "avg_unit_price"], by)
+
+
+SALES_MATRIX_SQL = f"""
+WITH p AS (SELECT p.ProductID, lower(rtrim(c.Name)) AS cat, lower(rtrim(p.Color)) AS col
+           FROM products p LEFT JOIN product_categories c ON c.ProductCategoryID = p.ProductCategoryID),
+prod AS (SELECT CAST(2 - grouping(cat) - grouping(col) AS INT) AS Level, cat, col,
+                CAST(nullif(count(DISTINCT ProductID), 0) AS BIGINT) AS Products FROM p GROUP BY ROLLUP (cat, col)),
+lin AS (SELECT CAST(2 - grouping(cat) - grouping(col) AS INT) AS Level, cat, col, CAST(sum(l.OrderQty) AS BIGINT) AS TotalQuantity,
+               CAST(sum({_LT}) AS DECIMAL(38,8)) AS TotalLineRevenue, {_AVG4} AS AvgUnitPrice
+        FROM {_L} l LEFT JOIN p ON p.ProductID = l.ProductID GROUP BY ROLLUP (cat, col))
+SELECT coalesce(prod.Level, lin.Level) AS Level,
+       (SELECT min(Name) FROM product_categories WHERE lower(rtrim(Name)) = coalesce(prod.cat, lin.cat)) AS Category,
+       (SELECT min(Color) FROM products WHERE lower(rtrim(Color)) = coalesce(prod.col, lin.col)) AS Color,
+       Products, TotalQuantity, TotalLineRevenue, AvgUnitPrice
+FROM prod FULL JOIN lin ON prod.Level = lin.Level AND prod.cat IS NOT DISTINCT FROM lin.cat AND prod.col IS NOT DISTINCT FROM lin.col
+"""

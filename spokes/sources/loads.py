@@ -5,41 +5,36 @@ rows the table should hold -- the latest version of each key, or one copy
 of each repeated row -- and writes the typed table.  Constraint breaches
 are kept as they are; the integrity jobs report them.
 
-Each load writes a new folder (see :mod:`spokes.sources.writers`) and
-Spark's committer publishes files only when the write succeeds, so a load
-stopped midway leaves nothing readable and a rerun writes the same table,
-never a partial or doubled one.
+Each load commits a new version of its table (see
+:mod:`spokes.sources.committed`), so a load stopped midway changes nothing
+and a rerun leaves the same table, never a partial or doubled one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokes.sources.committed import TableFolder
 from spokes.sources.schemas import TableSpec
 from spokes.sources.tables import current_rows, once, read_table
-from spokes.sources.writers import write_table
 
 
 def load_latest(
-    spark: SparkSession, data_dir: str, spec: TableSpec, key: str, out_path: str, version: str = "ModifiedDate"
+    spark: SparkSession, data_dir: str, spec: TableSpec, key: str, out_dir: str, version: str = "ModifiedDate"
 ) -> DataFrame:
     """Write one row per ``key``: the latest by ``version``.  Returns the written table."""
     raw = read_table(spark, data_dir, spec)
-    write_table(current_rows(raw, key, version), out_path)
-    return spark.read.schema(spec.schema).parquet(out_path)
+    return TableFolder(spark, out_dir).replace({spec.name: current_rows(raw, key, version)})[spec.name]
 
 
-def load_once(spark: SparkSession, data_dir: str, spec: TableSpec, identity: str, out_path: str) -> DataFrame:
+def load_once(spark: SparkSession, data_dir: str, spec: TableSpec, out_dir: str) -> DataFrame:
     """Write each row once, collapsing exact copies.  Returns the written table.
 
-    Rows sharing ``identity`` are promised to be copies, so a full-row
-    ``distinct`` gives one row per ``identity``; unlike keeping an arbitrary
-    row per id it never hides two differing rows (the primary-key check
-    reports those), and it stays a hash aggregation.
+    A full-row ``distinct`` never hides two differing rows with one id, as
+    keeping an arbitrary row per id would (the primary-key check reports
+    those), and it stays a hash aggregation.
     """
-    raw = read_table(spark, data_dir, spec)
-    write_table(raw.distinct(), out_path)
-    return spark.read.schema(spec.schema).parquet(out_path)
+    return TableFolder(spark, out_dir).replace({spec.name: read_table(spark, data_dir, spec).distinct()})[spec.name]
 
 
 LOAD_ORDER_HEADERS_SQL = (

@@ -22,6 +22,7 @@ from spokes.jobs.report import report_model
 from spokes.operators import catalog, entities, integrity, sales
 from spokes.operators.keys import assign_ids
 from spokes.plans.measures import GroupBy
+from spokes.sources.committed import TableFolder
 from spokes.sources.schemas import ORDER_HEADERS, PRODUCT_CATEGORIES, PRODUCTS
 from spokes.streaming.state import VersionedTable
 
@@ -400,7 +401,7 @@ def test_rounded_mean_matches_decimal_arithmetic(spark):
     assert got == want, [(r, g, w) for r, g, w in zip(rows, got, want) if g != w][:3]
 
 
-@pytest.mark.parametrize("body", ['{"Name":"x"} junk', "{'Name':'q'}", '{"Name":"a","Name":"b"}', '{"a":1},{"b":2}', "[1]", "1", "", None])
+@pytest.mark.parametrize("body", ['{"Name":"x"} junk', '{"a":1}]', '{"a":1}] junk', '{"a":1},"y":0} junk', "{'Name':'q'}", '{"Name":"a","Name":"b"}', '{"a":1},{"b":2}', "[1]", "1", "", None])
 def test_only_one_valid_object_counts_as_a_body(spark, body):
     row = spark.createDataFrame([(body,), ('{"Name":"x","n":null}',)], "Body string").select(is_object().alias("ok")).collect()
     assert [r.ok for r in row] == [False, True]
@@ -411,7 +412,16 @@ def test_inserts_keep_the_rows_that_were_there(spark, scratch):
     for job, table in ((entity_jobs.insert_customers, "customer_accounts"), (entity_jobs.create_orders, "order_headers")):
         out = f"{scratch}/{uuid.uuid4().hex}"
         added = job(spark, folder, out_dir=out).count()
-        assert spark.read.parquet(f"{out}/{table}").count() == spark.read.parquet(f"{folder}/{table}.parquet").count() + added
+        assert TableFolder(spark, out).read(table).count() == spark.read.parquet(f"{folder}/{table}.parquet").count() + added
+
+
+def test_a_value_that_does_not_fit_its_column_refuses_the_request(spark):
+    products = spark.read.parquet(f"{data_root()}/sf0.001/products.parquet")
+    one = products.orderBy("ProductID").first()
+    rows = [(1, one.ProductID, '{"ListPrice": "abc"}'), (2, one.ProductID, '{"Color": "Teal", "Weight": "heavy"}'), (3, one.ProductID, '{"Size": null}')]
+    requests = spark.createDataFrame(rows, "RequestID long, KeyValue long, Body string").selectExpr("*", "'Product' AS Entity", "'update' AS Action", "TIMESTAMP_NTZ '2026-01-01' AS ReceivedAt")
+    new = entities.apply_product_updates(products, requests, dt.datetime(2026, 7, 1)).where(F.col("ProductID") == one.ProductID).first()
+    assert (new.ListPrice, new.Color, new.Weight, new.Size) == (one.ListPrice, one.Color, one.Weight, None)
 
 
 def test_both_small_sigmas_and_one_carriage_return(spark):
