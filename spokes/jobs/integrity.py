@@ -81,7 +81,7 @@ def log_validation_errors(
     log_path = f"{out}/error_log"
     existing = stored_error_log(spark, out)
     first = 1 if existing is None else next_id(existing, "ErrorLogID")
-    violations = integrity.violations_for_log(raw_tables(spark, data_dir, LOGGED_TABLES))
+    violations = integrity.violations_for_log(raw_tables(spark, data_dir), LOGGED_TABLES)
     entries = integrity.log_errors(violations, now, user, first)
     write_table(entries, f"{log_path}/batch={first}")
     return spark.read.parquet(f"{log_path}/batch={first}").select(*ERROR_LOG.column_names)

@@ -10,7 +10,7 @@ into one row per broken rule.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -190,15 +190,15 @@ def broken_references(rows: DataFrame, spec: TableSpec, parents: Mapping[str, Da
     )
 
 
-def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows whose non-NULL reference matches no row of the parent table.
+def check_foreign_keys(tables: Mapping[str, DataFrame], names: Sequence[str] | None = None) -> DataFrame:
+    """Rows (of the tables ``names``, by default all) whose non-NULL reference matches no row of the parent table.
 
     Of several missing values under one key, the smallest is named.
     """
     frames = [
         broken_references(tables[name], spec, tables).withColumn("TableName", F.lit(name))
         for name, spec in SALES_TABLES.items()
-        if name in tables and any(fk.parent in tables for fk in spec.foreign_keys)
+        if name in (names or tables) and any(fk.parent in tables for fk in spec.foreign_keys)
     ]
     return _union(frames, tables, VIOLATION_SCHEMA + ", MissingValue bigint").groupBy(*VIOLATION_COLUMNS).agg(F.min("MissingValue").alias("MissingValue"))
 
@@ -271,8 +271,9 @@ def validate_order_lines(
 
 
 # --- error log -------------------------------------------------------------------
-def violations_for_log(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Violations of not-null, primary-key, foreign-key and check rules, each once."""
+def violations_for_log(all_tables: Mapping[str, DataFrame], names: Sequence[str]) -> DataFrame:
+    """Violations of not-null, primary-key, foreign-key and check rules in the tables ``names``, each once."""
+    tables = {name: all_tables[name] for name in names}
     pk_names = F.create_map(
         *[x for name, spec in SALES_TABLES.items() for x in (F.lit(name), F.lit("pk:" + ",".join(spec.primary_key)))]
     )
@@ -280,7 +281,7 @@ def violations_for_log(tables: Mapping[str, DataFrame]) -> DataFrame:
     return (
         check_not_null(tables)
         .unionByName(pk)
-        .unionByName(check_foreign_keys(tables).select(*VIOLATION_COLUMNS))
+        .unionByName(check_foreign_keys(all_tables, names).select(*VIOLATION_COLUMNS))
         .unionByName(check_rules(tables))
         .dropDuplicates(VIOLATION_COLUMNS)
     )

@@ -80,12 +80,19 @@ def sequential_customers(folder):
             continue
         if action in ("update", "delete") and key is None:
             continue
+        if action != "delete":
+            if any(v is not None and not isinstance(v, bool if k == "NameStyle" else str) for k, v in body.items()):
+                continue
+            if any(k in body and body[k] is None for k in ("PasswordHash", "PasswordSalt", "ModifiedDate")):
+                continue
+            time = body.get("ModifiedDate")
+            body["ModifiedDate"] = dt.datetime.fromisoformat(time) if time else r["ReceivedAt"]
         if action == "create":
-            if body.get("PasswordHash") is None or body.get("PasswordSalt") is None:
+            if "PasswordHash" not in body or "PasswordSalt" not in body:
                 continue
             high += 1
             row = dict.fromkeys(CUSTOMER_ACCOUNTS.column_names)
-            row.update({k: (v if k == "NameStyle" else _as_text(v)) for k, v in body.items() if k != "ModifiedDate"})
+            row.update(body)
             row["CustomerID"] = high
             if "NameStyle" not in body:
                 row["NameStyle"] = False
@@ -93,9 +100,7 @@ def sequential_customers(folder):
         elif action == "update":
             if int(key) not in table:
                 continue
-            for k, v in body.items():
-                if k != "ModifiedDate":
-                    table[int(key)][k] = v if k == "NameStyle" else _as_text(v)
+            table[int(key)].update(body)
         else:
             if int(key) not in table or int(key) in blocked:
                 continue
@@ -115,7 +120,7 @@ def _compare(spark_rows, expected, columns):
 def test_customer_requests_match_sequential(spark, folder):
     expected = sequential_customers(folder)
     result = entity_jobs.apply_customer_requests(spark, os.path.join(data_root(), folder))
-    columns = [c for c in CUSTOMER_ACCOUNTS.column_names if c not in ("rowguid", "ModifiedDate")]
+    columns = [c for c in CUSTOMER_ACCOUNTS.column_names if c != "rowguid"]
     _compare([r.asDict() for r in result.collect()], expected, columns)
 
 
