@@ -35,6 +35,9 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 #: Characters of text per block.  A larger block repeats fewer words and needs more memory.
 BLOCK_CHARS = 32_000_000
 
+#: Token ids in each batch that a block's texts are handed on in.
+HANDED_ON = 500_000
+
 
 class _Positions(dict):
     """Gives each new key the next number."""
@@ -47,13 +50,15 @@ class _Positions(dict):
 def _block(ids: list, counts: list[int], codes: list[np.ndarray], words: _Positions) -> pa.RecordBatch:
     # planes of low and high bytes compress better than whole numbers
     flat = np.concatenate([*codes, np.zeros(0, np.uint32)])
+    codes.clear()
     # and so do small numbers for frequent words
     frequent = np.argsort(-np.bincount(flat, minlength=len(words)), kind="stable")
     place = np.empty(len(words), np.uint32)
     place[frequent] = np.arange(len(words), dtype=np.uint32)
     flat, listed = place[flat], np.array([*words, None], object)[frequent].tolist()
-    planes = np.ascontiguousarray(flat.view(np.uint8).reshape(-1, 4).T).tobytes()
-    packed = pa.Codec("zstd", compression_level=3).compress(planes, asbytes=True) if planes else b""
+    planes = np.ascontiguousarray(flat.view(np.uint8).reshape(-1, 4).T)
+    packed = pa.Codec("zstd", compression_level=3).compress(pa.py_buffer(planes), asbytes=True) if planes.size else b""
+    del flat, planes
     digest = hashlib.blake2b(packed, digest_size=8)
     digest.update("\0".join(listed).encode())
     return pa.RecordBatch.from_pydict(
@@ -127,20 +132,31 @@ def _join_back(block: pa.Table, words: pa.Table, number: type) -> pa.Table:
     size = int(code.max()) + 1 if len(code) else 0
     start, length = np.zeros(size, np.int64), np.full(size, -1, np.int64)
     start[code], length[code] = bounds[:-1], np.diff(bounds)
-    keys, lists = [], []
-    for row in block.to_pylist():
-        n = sum(row["counts"])
-        planes = pa.decompress(row["codes"], decompressed_size=4 * n, codec="zstd", asbytes=True) if n else b""
+    finished, keys, lists, size = [], [], [], 0
+
+    def finish() -> None:
+        offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
+        flat = np.concatenate([*lists, np.zeros(0, number)]).astype(np.int32)
+        finished.append(pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.ListArray.from_arrays(offsets, flat)], ["doc_id", "tokens"]))
+
+    for ids, counts, packed in zip(*(block.column(c) for c in ("ids", "counts", "codes")), strict=True):
+        ids, counts = ids.as_py(), counts.as_py()
+        n = sum(counts)
+        planes = pa.decompress(packed.as_buffer(), decompressed_size=4 * n, codec="zstd") if n else b""
         codes = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+        del planes
         at = 0
-        for count in row["counts"]:
+        for key, count in zip(ids, counts, strict=True):
             own = codes[at : at + count]
-            lists.append(values[spread(start[own], length[own])])
             at += count
-        keys += row["ids"]
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
-    flat = np.concatenate([*lists, np.zeros(0, number)]).astype(np.int32)
-    return pa.table({"doc_id": pa.array(keys, pa.int64()), "tokens": pa.ListArray.from_arrays(offsets, flat)})
+            keys.append(key)
+            lists.append(values[spread(start[own], length[own])])
+            size += len(lists[-1])
+            if size > HANDED_ON:
+                finish()
+                keys, lists, size = [], [], 0
+    finish()
+    return pa.Table.from_batches(finished)
 
 
 def encode(docs: DataFrame, tokenizer_file: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
