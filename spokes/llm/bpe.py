@@ -27,6 +27,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokes.llm.arrow import give_back_memory, tidy
 from spokes.llm.tokenizer_files import load, read_definition
 
 #: How byte-level BPE vocabularies split text into words.
@@ -96,6 +97,7 @@ def _split(batches: Iterator[pa.RecordBatch], special: regex.Pattern | None, blo
                 yield _block(*state)
                 state = ids, counts, codes, words = [], [], [], _Positions()
                 size = 0
+                give_back_memory()
     if ids:
         yield _block(*state)
 
@@ -156,6 +158,7 @@ def _join_back(block: pa.Table, words: pa.Table, number: type) -> pa.Table:
                 finish()
                 keys, lists, size = [], [], 0
     finish()
+    give_back_memory()
     return pa.Table.from_batches(finished)
 
 
@@ -172,14 +175,14 @@ def encode(docs: DataFrame, tokenizer_file: str, block_chars: int = BLOCK_CHARS)
     tokenizer = load(definition)
     number = np.uint16 if tokenizer.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
     blocks = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        functools.partial(_split, special=tokenizer.special, block_chars=block_chars),
+        tidy(functools.partial(_split, special=tokenizer.special, block_chars=block_chars)),
         "block long, ids array<long>, counts array<int>, codes binary, words array<string>",
     )
     words = (
         blocks.select("block", F.posexplode("words").alias("code", "word"))
         .repartition("word")
         .sortWithinPartitions("word")
-        .mapInArrow(functools.partial(_encode_words, definition=definition, number=number), "block long, code int, tokens binary")
+        .mapInArrow(tidy(functools.partial(_encode_words, definition=definition, number=number)), "block long, code int, tokens binary")
     )
     texts = blocks.select("block", "ids", "counts", "codes")
     join_back = lambda block, words: _join_back(block, words, number)
@@ -226,7 +229,7 @@ def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
     bounds = np.concatenate([[0], np.cumsum([len(p) for p in table])])
     shared = tokens.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(table), np.uint8), bounds))
     return tokens.select("doc_id", "tokens").mapInArrow(
-        functools.partial(_decode, table=shared), "doc_id long, tokens array<int>, decoded string"
+        tidy(functools.partial(_decode, table=shared)), "doc_id long, tokens array<int>, decoded string"
     )
 
 

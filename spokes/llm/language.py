@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.arrow import schema_with
+from spokes.llm.arrow import schema_with, tidy
 from spokes.llm.hashing import text_slices
 
 #: Language families by ISO 639-1 code.  A language that isn't listed is a family of its own.
@@ -165,4 +165,4 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     every text if the model has seen no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.mapInArrow(functools.partial(_predict, model=shared), schema_with(docs, "lang_pred string, lang_score double"))
+    return docs.mapInArrow(tidy(functools.partial(_predict, model=shared)), schema_with(docs, "lang_pred string, lang_score double"))

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokes.llm.arrow import tidy
 from spokes.llm.components import connected
 from spokes.llm.hashing import Words, mix, shingles, text_slices, words_of
 from spokes.session import work_dir
@@ -193,7 +194,7 @@ def _texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     bits = np.zeros(FILTER_BYTES // 8, np.int64)
     bits[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(bits.view(np.uint8))
-    return docs.mapInArrow(functools.partial(_marked, bits=shared), "doc_id long, text string").join(chosen, "doc_id").select("class", "text").dropDuplicates(["class"])
+    return docs.mapInArrow(tidy(functools.partial(_marked, bits=shared)), "doc_id long, text string").join(chosen, "doc_id").select("class", "text").dropDuplicates(["class"])
 
 
 def _likely(shared: DataFrame, percent: int) -> DataFrame:
@@ -216,7 +217,7 @@ def _entries(docs: DataFrame, frequency: np.ndarray, signatures: DataFrame, perc
     says how many a bucket stands for: 1, or the set's size.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequency)
-    rows = docs.mapInArrow(functools.partial(_prefixes, frequency=shared, percent=percent), "bucket long, value long, n int")
+    rows = docs.mapInArrow(tidy(functools.partial(_prefixes, frequency=shared, percent=percent)), "bucket long, value long, n int")
     # one shuffle serves both: groups meet by prefix shingle, sets by group
     bucket = Window.partitionBy("bucket", F.col("n") > 0)
     met = store(rows.withColumn("several", F.min("value").over(bucket) < F.max("value").over(bucket)).where("several OR n > 0"))
@@ -235,7 +236,7 @@ def link(docs: DataFrame, percent: int = 75) -> tuple[DataFrame, DataFrame]:
     spark = docs.sparkSession
     store = lambda df: write_and_read(df, work_dir(spark, "near_duplicates"))
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    described = store(docs.mapInArrow(_describe, ", ".join(f"{c} {kind}" for c, kind in DESCRIPTION.items())))
+    described = store(docs.mapInArrow(tidy(_describe), ", ".join(f"{c} {kind}" for c, kind in DESCRIPTION.items())))
     texts = described.where("piece IS NULL").select("doc_id", "n_shingles", "class")
     signatures = described.where("class IS NOT NULL").select("class", *SIGNATURE).distinct()
     entries = _entries(docs, _frequencies(described), signatures, percent, store)
@@ -267,7 +268,7 @@ def link(docs: DataFrame, percent: int = 75) -> tuple[DataFrame, DataFrame]:
         wanted = likely.select(F.col("a").alias("class")).union(likely.select("b")).distinct()
         whole = store(_texts(docs, first.join(wanted, "class")))
         one, two = (whole.select(F.col("class").alias(c), F.col("text").alias(f"{c}_text")) for c in "ab")
-        found = likely.join(one, "a").join(two, "b").mapInArrow(functools.partial(_compared, percent=percent), "a long, b long")
+        found = likely.join(one, "a").join(two, "b").mapInArrow(tidy(functools.partial(_compared, percent=percent)), "a long, b long")
         links = store(links.union(found))
         if last:
             return texts, links
