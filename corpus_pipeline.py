@@ -9,6 +9,9 @@ a lost executor never costs more than the stage that was running.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,22 @@ from spokes.session import work_dir
 from spokes.sources.writers import write_and_read
 
 
+#: Columns that the stages read or change.
+USED = ("doc_id", "text", "lang", "n_chars")
+
+
+def beside_other_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A stage that keeps all other columns as they are, whatever their names."""
+
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        plain = docs.toDF(*[c if c in USED else f"other_{k}" for k, c in enumerate(docs.columns)])
+        return stage(spark, plain, data_dir).toDF(*docs.columns)
+
+    return run_stage
+
+
+@beside_other_columns
 def keep_recognised_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without a letter; all others belong to some language."""
     model = language.fit(docs.where(~is_held_out()))
@@ -28,6 +47,7 @@ def keep_recognised_languages(spark: SparkSession, docs: DataFrame, data_dir: st
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
+@beside_other_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of the rows linked by near-duplicate texts, keep one with the smallest id; texts without words all stay.
 
@@ -47,12 +67,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     return single.union(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns))
 
 
+@beside_other_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     marked = decontamination.mark_leaks(docs, read(spark, data_dir, "benchmark"))
     return marked.where(F.size("leaks") == 0).select(*docs.columns)
 
 
+@beside_other_columns
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mask and update the character count."""
     masked = secrets.redact(secrets.scan(docs))
