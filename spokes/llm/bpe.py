@@ -34,7 +34,7 @@ from spokes.llm.tokenizer_files import load, read_definition
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters of text per block.  A larger block repeats fewer words and needs more memory.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 28_000_000
 
 #: Token ids in each batch that a block's texts are handed on in.
 HANDED_ON = 500_000
@@ -144,12 +144,11 @@ def _join_back(block: pa.Table, words: pa.Table, number: type) -> pa.Table:
     for ids, counts, packed in zip(*(block.column(c) for c in ("ids", "counts", "codes")), strict=True):
         ids, counts = ids.as_py(), counts.as_py()
         n = sum(counts)
-        planes = pa.decompress(packed.as_buffer(), decompressed_size=4 * n, codec="zstd") if n else b""
-        codes = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-        del planes
+        planes = np.frombuffer(pa.decompress(packed.as_buffer(), decompressed_size=4 * n, codec="zstd") if n else b"", np.uint8).reshape(4, -1)
         at = 0
         for key, count in zip(ids, counts, strict=True):
-            own = codes[at : at + count]
+            # one text at a time: a block's codes are never held whole
+            own = np.ascontiguousarray(planes[:, at : at + count].T).view(np.uint32).ravel()
             at += count
             keys.append(key)
             lists.append(values[spread(start[own], length[own])])
