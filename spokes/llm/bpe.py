@@ -19,7 +19,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -124,8 +124,8 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
 
 
-def _join_back(block: pa.Table, words: pa.Table, number: type) -> pa.Table:
-    """Put the ids of its words in their places in each text of a block."""
+def _join_back(block: pa.Table, words: pa.Table, number: type, pieces_of=None) -> pa.Table:
+    """Put the ids of its words in their places in each text of a block, and add their text if ``pieces_of`` is given."""
     tokens = pa.concat_arrays([pa.array([], pa.binary()), *words.column("tokens").chunks])
     _, bounds, data = tokens.buffers()
     bounds = np.frombuffer(bounds, np.int32)[: len(tokens) + 1].astype(np.int64) // np.dtype(number).itemsize
@@ -139,7 +139,8 @@ def _join_back(block: pa.Table, words: pa.Table, number: type) -> pa.Table:
     def finish() -> None:
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
         flat = np.concatenate([*lists, np.zeros(0, number)]).astype(np.int32)
-        finished.append(pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.ListArray.from_arrays(offsets, flat)], ["doc_id", "tokens"]))
+        batch = pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.ListArray.from_arrays(offsets, flat)], ["doc_id", "tokens"])
+        finished.extend(_decode([batch], pieces_of) if pieces_of else [batch])
 
     for ids, counts, packed in zip(*(block.column(c) for c in ("ids", "counts", "codes")), strict=True):
         ids, counts = ids.as_py(), counts.as_py()
@@ -161,14 +162,16 @@ def _join_back(block: pa.Table, words: pa.Table, number: type) -> pa.Table:
     return pa.Table.from_batches(finished)
 
 
-def encode(docs: DataFrame, tokenizer_file: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, block_chars: int = BLOCK_CHARS, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``tokens`` (array of int) of every row of ``docs``.
 
     Ids equal those of the tokenizers library without added special tokens;
     a special token's own string inside a text becomes its id.  A null or
     empty text has no tokens.  Blocks are recognised by their content, so
     ``docs`` must give the same rows when it is read again, as stored
-    tables do.
+    tables do.  With ``decoded``, the ids are decoded where they are joined,
+    which gives what :func:`decode` gives without a second Python worker
+    beside the first.
     """
     definition = read_definition(tokenizer_file)
     tokenizer = load(definition)
@@ -184,8 +187,9 @@ def encode(docs: DataFrame, tokenizer_file: str, block_chars: int = BLOCK_CHARS)
         .mapInArrow(tidy(functools.partial(_encode_words, definition=definition, number=number)), "block long, code int, tokens binary")
     )
     texts = blocks.select("block", "ids", "counts", "codes")
-    join_back = lambda block, words: _join_back(block, words, number)
-    return texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(join_back, "doc_id long, tokens array<int>")
+    shared = share_pieces(docs, definition) if decoded else None
+    join_back = lambda block, words: _join_back(block, words, number, shared)
+    return texts.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(join_back, "doc_id long, tokens array<int>" + ", decoded string" * decoded)
 
 
 def pieces(definition: str) -> list[bytes]:
@@ -204,7 +208,14 @@ def pieces(definition: str) -> list[bytes]:
     return out
 
 
-def _decode(batches: Iterator[pa.RecordBatch], table) -> Iterator[pa.RecordBatch]:
+def share_pieces(df: DataFrame, definition: str):
+    """The id-to-piece table as one broadcast: all pieces end to end, and where each begins."""
+    table = pieces(definition)
+    bounds = np.concatenate([[0], np.cumsum([len(p) for p in table])])
+    return df.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(table), np.uint8), bounds))
+
+
+def _decode(batches: Iterable[pa.RecordBatch], table) -> Iterator[pa.RecordBatch]:
     joined, bounds = table.value
     for batch in batches:
         for lo in range(0, batch.num_rows, 500):
@@ -224,9 +235,7 @@ def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
     Special tokens are written out.  Bytes that are no UTF-8 become U+FFFD.
     Null tokens give an empty text; an id outside the vocabulary is an error.
     """
-    table = pieces(read_definition(tokenizer_file))
-    bounds = np.concatenate([[0], np.cumsum([len(p) for p in table])])
-    shared = tokens.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(table), np.uint8), bounds))
+    shared = share_pieces(tokens, read_definition(tokenizer_file))
     return tokens.select("doc_id", "tokens").mapInArrow(
         tidy(functools.partial(_decode, table=shared)), "doc_id long, tokens array<int>, decoded string"
     )

@@ -20,7 +20,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     file = tokenizer_path("byte_bpe_50k.json")
-    return bpe.digests(bpe.decode(bpe.encode(read(spark, data_dir, "documents"), file), file))
+    return bpe.digests(bpe.encode(read(spark, data_dir, "documents"), file, decoded=True))
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
