@@ -83,8 +83,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every text, and the text they decode to."""
-    file = tokenizer_path("byte_bpe_50k.json")
-    return bpe.decode(bpe.encode(docs, file), file)
+    return bpe.encode(docs, tokenizer_path("byte_bpe_50k.json"), decoded=True)
 
 
 STAGES = [
