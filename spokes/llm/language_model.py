@@ -8,8 +8,8 @@ packed, sorted list, the partition adds up the lists of all blocks and
 answers with the counts, and the block joins them to the n-grams of its
 texts and sums per document.
 
-An n-gram that occurs once in the whole corpus is known from nowhere but the
-text being scored, so it counts as unseen.
+A text is scored by the rest of the corpus: its own occurrences are taken off
+every count, or else each of its n-grams would be known.
 """
 
 from __future__ import annotations
@@ -137,12 +137,14 @@ def _score(blocks: pa.Table, answers: pa.Table, order: int, discount: float) ->
         for n in range(1, order + 1):
             last, keys = _grams(words, n)
             counts = np.zeros(size)
+            distinct, place = np.unique(keys, return_inverse=True)
+            _, own, occurrences = np.unique(words.text[last] * max(1, len(distinct)) + place, return_inverse=True, return_counts=True)
             known = np.concatenate([unpack(replies[(n - 1) * shards + s]) for s in range(shards)]) if size else np.zeros(0)
-            counts[last] = known[np.unique(keys, return_inverse=True)[1]]
+            counts[last] = known[place] - occurrences[own]
             if n == 1:
-                score = np.log(np.maximum(counts, 1)) + np.log(discount) * (longest - 1)
+                score = np.where(counts > 0, np.log(np.maximum(counts, 1)), np.log(discount)) + np.log(discount) * (longest - 1)
             else:
-                seen = np.flatnonzero(counts > 1)
+                seen = np.flatnonzero(counts > 0)
                 score[seen] = np.log(counts[seen] / shorter[seen - 1]) + np.log(discount) * (longest[seen] - n)
                 alone[seen] = 0
             shorter = counts
@@ -163,8 +165,10 @@ def _key(texts: pa.Array) -> int:
 def score(docs: DataFrame, order: int = 3, discount: float = 0.4) -> DataFrame:
     """``n_words``, summed ``log_score`` and its mean per word for every row of ``docs``.
 
-    Contexts reach back up to ``order - 1`` words, never over the start of a
-    text.  A text without words, a null one included, has a sum of 0 and no
+    Every row is scored by the counts of all other rows, copies of it
+    included.  Contexts reach back up to ``order - 1`` words, never over the
+    start of a text.  A word that no other row has scores as one that occurs
+    once, at one more discount.  A text without words, a null one included, has a sum of 0 and no
     mean.  Blocks are recognised by their content, so ``docs`` must give the
     same rows when it is read again, as stored tables do.  The counts are
     split over ``spark.sql.shuffle.partitions`` partitions per order.
@@ -177,6 +181,7 @@ def score(docs: DataFrame, order: int = 3, discount: float = 0.4) -> DataFrame:
     finish = functools.partial(_score, order=order, discount=discount)
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(lambda b, a: finish(b, a), "doc_id long, n_words long, partial double, alone double")
     scored = write_and_read(scored, work_dir(spark, "language_model"))
-    corpus = F.log(F.lit(float(scored.agg(F.sum("n_words")).first()[0] or 1)))
+    n_words = float(scored.agg(F.sum("n_words")).first()[0] or 0)
+    corpus = F.log(F.greatest(F.lit(n_words) - F.col("n_words"), F.lit(1.0)))  # the other rows' words
     total = F.col("partial") - F.col("alone") * corpus
     return scored.select("doc_id", "n_words", total.alias("log_score"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_score"))
