@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.arrow import schema_with
+from spokes.llm.arrow import schema_with, tidy
 from spokes.llm.bpe import spread
 from spokes.llm.hashing import Words, shingles, text_slices, words_of
 
@@ -272,5 +272,5 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.75, items
     for k in range(groups):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == k).collect()
         shared = docs.sparkSession.sparkContext.broadcast(index_items([tuple(r) for r in sorted(own)], weights, least))
-        marked = marked.mapInArrow(functools.partial(_mark, benchmark=shared, least=least), schema_with(docs.drop("leaks"), f"leaks {kind}"))
+        marked = marked.mapInArrow(tidy(functools.partial(_mark, benchmark=shared, least=least)), schema_with(docs.drop("leaks"), f"leaks {kind}"))
     return marked

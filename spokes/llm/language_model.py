@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokes.llm.arrow import give_back_memory, tidy
 from spokes.llm.hashing import Words, mix, shingles, text_slices, words_of
 from spokes.session import work_dir
 from spokes.sources.writers import write_and_read
@@ -120,6 +121,8 @@ def _answer(asked: pa.Table) -> pa.Table:
     total = np.bincount(place, np.concatenate([unpack(c) for c in asked.column("counts").to_pylist()]).astype(float), len(table)).astype(np.uint64)
     ends = np.cumsum([len(x) for x in lists])
     packed = [pack(total[place[b - len(x) : b]]) for x, b in zip(lists, ends, strict=True)]
+    del lists, table, place, total
+    give_back_memory()
     return pa.table({"block": asked.column("block"), "part": asked.column("part"), "counts": pa.array(packed, pa.binary())})
 
 
@@ -150,6 +153,7 @@ def _score(blocks: pa.Table, answers: pa.Table, order: int, discount: float) ->
             shorter = counts
         total = [np.bincount(words.text, w, n_texts) for w in (np.ones(size), score, alone)]
         out.append(pa.table({"doc_id": ids, "n_words": total[0].astype(np.int64), "partial": total[1], "alone": total[2]}))
+    give_back_memory()
     return pa.concat_tables(out)
 
 
@@ -175,8 +179,8 @@ def score(docs: DataFrame, order: int = 3, discount: float = 0.4) -> DataFrame:
     """
     spark = docs.sparkSession
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_blocks, "block long, rows binary")
-    asked = blocks.mapInArrow(functools.partial(_ask, order=order, shards=shards), "block long, part int, keys binary, counts binary")
+    blocks = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tidy(_blocks), "block long, rows binary")
+    asked = blocks.mapInArrow(tidy(functools.partial(_ask, order=order, shards=shards)), "block long, part int, keys binary, counts binary")
     answers = asked.groupBy("part").applyInArrow(_answer, "block long, part int, counts binary")
     finish = functools.partial(_score, order=order, discount=discount)
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(lambda b, a: finish(b, a), "doc_id long, n_words long, partial double, alone double")

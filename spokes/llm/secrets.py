@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.arrow import schema_with
+from spokes.llm.arrow import schema_with, tidy
 from spokes.llm.hashing import text_slices
 
 Span = tuple[int, int, str]
@@ -90,7 +90,7 @@ def learn_pairs(docs: DataFrame) -> dict[str, float]:
     Counts every pair of neighbouring letters a-z of every text, A-Z alike.
     Without texts all pairs are equally likely.
     """
-    counted = docs.select(F.col("text").cast("string")).mapInArrow(_count_pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(tidy(_count_pairs), "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     counts = np.zeros(26 * 26)
     for row in counted.collect():  # one row per pair of letters
         counts[row.pair] = row.n
@@ -229,7 +229,7 @@ def scan(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("secrets")
     found = functools.partial(_scan, pairs=learn_pairs(docs))
-    return docs.mapInArrow(found, schema_with(docs, "secrets array<struct<start: int, end: int, kind: string>>"))
+    return docs.mapInArrow(tidy(found), schema_with(docs, "secrets array<struct<start: int, end: int, kind: string>>"))
 
 
 def digest(scanned: DataFrame) -> DataFrame:
@@ -262,4 +262,4 @@ def _redact(batches: Iterator[pa.RecordBatch], mask: str) -> Iterator[pa.RecordB
 
 def redact(scanned: DataFrame, mask: str = "[secret]") -> DataFrame:
     """Replace every span by ``mask``; rows without one keep their text, and a null text stays null."""
-    return scanned.mapInArrow(functools.partial(_redact, mask=mask), scanned.drop("secrets").schema)
+    return scanned.mapInArrow(tidy(functools.partial(_redact, mask=mask)), scanned.drop("secrets").schema)
