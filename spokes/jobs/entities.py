@@ -223,3 +223,9 @@ def apply_address_link_requests(spark: SparkSession, data_dir: str, out_dir: str
     new, settled = feed_changes.apply_address_link_requests(d.raw("account_addresses"), requests, d.raw("customer_accounts"), d.raw("postal_addresses"), _scratch(spark, "address_links"))
     folder = TableFolder(spark, out_dir or work_dir(spark, "address_links"))
     return folder.replace({"account_addresses": new, "refused_requests": _refused(settled)})["account_addresses"]
+
+
+def customer_address_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current customer's addresses by type."""
+    d = SalesData(spark, data_dir)
+    return cust.customer_address_book(d.customers, d.raw("account_addresses"), d.raw("postal_addresses"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokes.operators import sales
+from spokes.operators import sales, trends
 from spokes.sources.tables import SalesData
 
 
@@ -82,3 +82,11 @@ def revenue_by_customer_country(spark: SparkSession, data_dir: str) -> DataFrame
 def also_bought_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     d = SalesData(spark, data_dir)
     return sales.also_bought_products(d.products, d.raw("order_lines"), n)
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.customer_retention(SalesData(spark, data_dir).headers)
+
+
+def open_orders_by_day(spark: SparkSession, data_dir: str, as_of=sales.DEFAULT_AS_OF) -> DataFrame:
+    return trends.open_orders_by_day(SalesData(spark, data_dir).headers, as_of)

@@ -1,8 +1,8 @@
-"""Customer lookups: by id, by e-mail as the database compares text, and the exposed entity."""
+"""Customer lookups: by id, by e-mail as the database compares text, the exposed entity and the address book."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokes.functions import body as B
@@ -133,3 +133,48 @@ SELECT CustomerID, NameStyle, Title, FirstName, MiddleName, LastName, Suffix, Co
        EmailAddress, Phone, rowguid, ModifiedDate
 FROM {CURRENT_CUSTOMERS_SQL} c ORDER BY CustomerID
 """
+
+
+def _labelled(df: DataFrame, column: str, spellings: DataFrame) -> DataFrame:
+    """``df`` with each value of ``column`` replaced by the smallest spelling of it in ``spellings``."""
+    labels = spellings.select(column).distinct().groupBy(ci_key(column).alias("_key")).agg(F.min(column).alias("_label"))
+    keyed = df.withColumn("_key", ci_key(column)).drop(column)
+    return keyed.join(labels, "_key", "left").drop("_key").withColumnRenamed("_label", column)
+
+
+def customer_address_book(customers: DataFrame, links: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Every current customer's addresses, one row per linked address that exists.
+
+    A customer and an address can have been linked more than once; the
+    latest link counts, then the one with the smallest rowguid.  Address
+    types and countries that differ only in case and trailing blanks show
+    their smallest spelling.
+    """
+    latest = Window.partitionBy("CustomerID", "AddressID").orderBy(F.desc("ModifiedDate"), "rowguid")
+    links = (
+        links.select("CustomerID", "AddressID", "AddressType", "ModifiedDate", "rowguid")
+        .withColumn("_age", F.row_number().over(latest))
+        .where("_age = 1")
+        .select("CustomerID", "AddressID", "AddressType")
+    )
+    places = addresses.select("AddressID", "AddressLine1", "AddressLine2", "City", "StateProvince", "CountryRegion", "PostalCode").distinct()
+    names = customers.select("CustomerID", "CompanyName", "FirstName", "LastName")
+    return (
+        _labelled(links, "AddressType", links)
+        .join(names, "CustomerID")
+        .join(_labelled(places, "CountryRegion", addresses), "AddressID")
+        .select(*names.columns, "AddressType", *places.columns)
+    )
+
+
+CUSTOMER_ADDRESS_BOOK_SQL = """
+WITH c AS (SELECT * FROM customer_accounts QUALIFY row_number() OVER (PARTITION BY CustomerID ORDER BY ModifiedDate DESC) = 1),
+l AS (SELECT * FROM account_addresses
+      QUALIFY row_number() OVER (PARTITION BY CustomerID, AddressID ORDER BY ModifiedDate DESC, rowguid) = 1),
+a AS (SELECT *, min(CountryRegion) OVER (PARTITION BY lower(rtrim(CountryRegion))) AS Country
+      FROM (SELECT DISTINCT * FROM postal_addresses))
+SELECT c.CustomerID, c.CompanyName, c.FirstName, c.LastName, t.AddressType, a.AddressID, a.AddressLine1, a.AddressLine2,
+       a.City, a.StateProvince, a.Country AS CountryRegion, a.PostalCode
+FROM (SELECT CustomerID, AddressID, min(AddressType) OVER (PARTITION BY lower(rtrim(AddressType))) AS AddressType FROM l) t
+JOIN c ON c.CustomerID = t.CustomerID JOIN a ON a.AddressID = t.AddressID
+"""
