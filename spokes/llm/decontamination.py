@@ -106,6 +106,7 @@ class Benchmark(NamedTuple):
     probes: np.ndarray  # shingles looked up in texts, in order
     owner: np.ndarray  # passage of each
     weights: Weights
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # items of fewer words than a shingle: number of words -> hashes in order, item ids
 
 
 def _find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,11 +142,13 @@ def shared_weights(items: DataFrame) -> Weights:
 
 
 def index_items(items: list[tuple[int, str]], weights: Weights, least: float) -> Benchmark:
-    passages, prints = [], {}
+    passages, prints, short = [], {}, {}
     for item_id, text in items:
         data = np.frombuffer((text or "").encode(), np.uint8)
         words = words_of(data, np.array([0, len(data)]), fold=True)
         n = len(words.hash)
+        if 0 < n < WINDOWS[0]:
+            short.setdefault(n, []).append((int(shingles(words, n)[1][0]), item_id))
         parts = math.ceil(n / WINDOWS[-1])
         for k in range(parts if n >= WINDOWS[0] else 0):
             lo, hi = n * k // parts, n * (k + 1) // parts
@@ -170,7 +173,8 @@ def index_items(items: list[tuple[int, str]], weights: Weights, least: float) ->
     owner = np.repeat(np.arange(len(passages)), [len(x) for x in probes])
     probes = np.concatenate([np.zeros(0, np.uint64), *probes])
     order = np.argsort(probes, kind="stable")
-    return Benchmark(passages, indexes, probes[order], owner[order], weights)
+    whole = {n: (np.array([h for h, _ in sorted(x)], np.uint64), np.array([k for _, k in sorted(x)], np.int64)) for n, x in short.items()}
+    return Benchmark(passages, indexes, probes[order], owner[order], weights, whole)
 
 
 def most_similar(values: np.ndarray, item: Passage, weights: Weights, least: float) -> tuple[float, int]:
@@ -228,6 +232,19 @@ def _candidates(words: Words, position: np.ndarray, values: np.ndarray, benchmar
     return np.stack([text[first], passage[first], find[first], find[last]], axis=1)
 
 
+def _whole_items(words: Words, benchmark: Benchmark) -> Iterator[tuple[int, int, int]]:
+    """(text, item, first word) for every text that holds all of an item too short for a shingle."""
+    for n, (hashes, items) in benchmark.short.items():
+        first, values = shingles(words, n)
+        at, known = _find(hashes, values)
+        hit = np.flatnonzero(known)
+        count = np.searchsorted(hashes, values[hit], "right") - at[hit]
+        word = np.repeat(first[hit], count)
+        found = np.stack([words.text[word], items[spread(at[hit], count)]])
+        found, earliest = np.unique(found, axis=1, return_index=True)
+        yield from zip(*found.tolist(), word[earliest].tolist(), strict=True)
+
+
 def _leaks(data: np.ndarray, offsets: np.ndarray, benchmark: Benchmark, least: float) -> dict[int, dict[int, tuple[float, int]]]:
     """Per text and item: the highest similarity, if it reaches ``least``, and the word where that passage starts."""
     words = words_of(data, offsets, fold=True)
@@ -242,6 +259,9 @@ def _leaks(data: np.ndarray, offsets: np.ndarray, benchmark: Benchmark, least: f
         score, start = most_similar(values[lo:hi], item, benchmark.weights, least)
         if score >= max(least, found.get(text, {}).get(item.item_id, (0.0,))[0] + 1e-9):
             found.setdefault(text, {})[item.item_id] = (score, int(position[lo + start] - first_word[text]))
+    for text, item_id, word in _whole_items(words, benchmark):
+        if found.get(text, {}).get(item_id, (0.0,))[0] < 1:
+            found.setdefault(text, {})[item_id] = (1.0, int(word - first_word[text]))
     return found
 
 
@@ -259,8 +279,9 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.75, items
     """``docs`` with ``leaks``: items found in the text, how similar and at which word.
 
     ``benchmark`` has ``item_id`` and ``text``.  Items of under five words
-    identify no passage and are never found; longer ones than a window are
-    searched part by part.  A text without a leak, a null one included, has
+    are found where a text holds all of their words in a row; longer ones
+    than a window are searched part by part.  Items without a word, or
+    without an id to report, are left out.  A text without a leak, a null one included, has
     an empty array.  A larger benchmark is searched in groups of about
     ``items_at_once`` items, one pass over the documents each.
     """
