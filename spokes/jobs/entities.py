@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokes.operators import customers as cust
 from spokes.operators import entities as ent
-from spokes.operators import feed_changes
+from spokes.operators import feed_changes, purge
 from spokes.session import work_dir
 from spokes.sources.committed import TableFolder
 from spokes.sources.schemas import EXPOSED_ENTITIES, ORDER_HEADERS
@@ -229,3 +229,16 @@ def customer_address_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current customer's addresses by type."""
     d = SalesData(spark, data_dir)
     return cust.customer_address_book(d.customers, d.raw("account_addresses"), d.raw("postal_addresses"))
+
+
+def purge_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Remove every customer with a delete request and what only they lead to.
+
+    Writes the remaining rows of the five tables about customers and returns
+    the removed rows' keys.
+    """
+    d = SalesData(spark, data_dir)
+    asked = ent.requests_for(d.requests, "Customers", "delete").select(F.col("KeyValue").alias("CustomerID"))
+    remaining, removed = purge.purge_customers({name: d.raw(name) for name in purge.TABLES}, asked, _scratch(spark, "purge_customers"))
+    folder = TableFolder(spark, out_dir or work_dir(spark, "purge_customers"))
+    return folder.replace({**remaining, "removed_rows": removed})["removed_rows"]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokes.operators import sales, trends
+from spokes.operators import facts, sales, trends
+from spokes.session import work_dir
+from spokes.sources.committed import TableFolder
 from spokes.sources.tables import SalesData
 
 
@@ -90,3 +92,15 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_orders_by_day(spark: SparkSession, data_dir: str, as_of=sales.DEFAULT_AS_OF) -> DataFrame:
     return trends.open_orders_by_day(SalesData(spark, data_dir).headers, as_of)
+
+
+def build_sales_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the report's fact table: order lines with their parts of the order's amounts."""
+    d = SalesData(spark, data_dir)
+    folder = TableFolder(spark, out_dir or work_dir(spark, "sales_facts"))
+    return folder.replace({"sales_facts": facts.sales_facts(d.headers, d.lines, d.products)})["sales_facts"]
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = SalesData(spark, data_dir)
+    return facts.product_abc_classes(d.products, d.lines)
