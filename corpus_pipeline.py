@@ -25,6 +25,9 @@ from spokes.sources.writers import write_and_read
 #: Columns that the stages read or change.
 USED = ("doc_id", "text", "lang", "n_chars")
 
+#: Characters of text encoded as one block.  Executors still hold memory from the stages before, so blocks are small.
+ENCODED_TOGETHER = 8_000_000
+
 
 def beside_other_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """A stage that keeps all other columns as they are, whatever their names."""
@@ -83,7 +86,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every text, and the text they decode to."""
-    return bpe.encode(docs, tokenizer_path("byte_bpe_50k.json"), decoded=True)
+    return bpe.encode(docs, tokenizer_path("byte_bpe_50k.json"), ENCODED_TOGETHER, decoded=True)
 
 
 STAGES = [
