@@ -274,6 +274,10 @@ class ReportModel:
             else:
                 parent_df = parent_df.select(pk, *[f for f, _, _ in RELATIONSHIPS[parent]])
             df = df.join(parent_df.withColumnRenamed(pk, fk) if pk != fk else parent_df, fk, "left")
+            if mergeable and parent != by.table:
+                # and one row per next key before that join, so that no key stands for many rows
+                next_fk = path[path.index((fk, parent, pk)) + 1][0]
+                df = df.groupBy(next_fk).agg(*[m().alias(k) for k, (_, m) in parts.items()])
         if mergeable:
             aggs = [m().alias(k) for k, (_, m) in parts.items()]
         else:
