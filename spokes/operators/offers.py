@@ -85,7 +85,10 @@ def offer_eligible_lines(offers: DataFrame, lines: DataFrame, headers: DataFrame
     )
     best_units = F.floor(F.col("_best") / F.lit(ID_SPAN)).cast("decimal(38,0)")
     best_id = F.lit(MAX_ID) - (F.col("_best") - best_units * F.lit(ID_SPAN))
-    return dated.join(best, ["OrderDate", "OrderQty"]).select(
+    # a busy day's lines are spread in the same way
+    best = best.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+    dated = dated.withColumn("_salt", F.pmod(F.hash("SalesOrderDetailID"), F.lit(salt)))
+    return dated.join(best, ["OrderDate", "OrderQty", "_salt"]).select(
         "SalesOrderDetailID",
         best_id.cast("int").alias("SpecialOfferID"),
         (best_units / F.lit(10_000)).cast("decimal(10,4)").alias("DiscountPct"),
