@@ -42,6 +42,9 @@ RADIUS = 7
 #: Window lengths in words.  An item uses the longest that fits it, at its start and at its end.
 WINDOWS = [5, 6, 7, 8, 10, 12, 15, 18, 22, 27, 33, 41, 51, 63, 78, 97, 120]
 
+#: Bytes of text searched at once.  Beside the benchmark, a search holds some thirty times as much.
+SLICE_BYTES = 1 << 18
+
 _ONES = np.uint64(0x0101010101010101)
 _HIGH = np.uint64(0x8080808080808080)
 _KIND = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64())]))
@@ -135,7 +138,7 @@ def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def shared_weights(items: DataFrame) -> Weights:
     """A shingle that n of all ``items`` use weighs 1 / n."""
-    table = items.select("text").mapInArrow(_item_shingles, "shingle long").groupBy("shingle").count().where("count > 1").toArrow()
+    table = items.select("text").mapInArrow(tidy(_item_shingles), "shingle long").groupBy("shingle").count().where("count > 1").toArrow()
     found = table.column("shingle").to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(found)
     return Weights(found[order], 1 / table.column("count").to_numpy()[order])
@@ -166,8 +169,8 @@ def index_items(items: list[tuple[int, str]], weights: Weights, least: float) ->
         value, passage = (np.array(x, kind) for x, kind in zip(zip(*found, strict=True), (np.uint64, np.int64), strict=True))
         keys = np.concatenate([(((value >> np.uint64(16 * b)) & np.uint64(0xFFFF))[:, None] ^ near).ravel() + np.uint64(b << 16) for b in range(4)]).astype(np.int64)
         order = np.argsort(keys, kind="stable")
-        members = np.tile(np.repeat(np.arange(len(value)), len(near)), 4)[order]
-        bounds = np.searchsorted(keys[order], np.arange((4 << 16) + 1))
+        members = np.tile(np.repeat(np.arange(len(value), dtype=np.int32), len(near)), 4)[order]
+        bounds = np.searchsorted(keys[order], np.arange((4 << 16) + 1)).astype(np.int32)
         indexes.append(Index(length, value, passage, bounds, members))
     probes = [probes_of(p.shingles, weights, least) for p in passages]
     owner = np.repeat(np.arange(len(passages)), [len(x) for x in probes])
@@ -268,7 +271,7 @@ def _leaks(data: np.ndarray, offsets: np.ndarray, benchmark: Benchmark, least: f
 def _mark(batches: Iterator[pa.RecordBatch], benchmark, least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         leaks = batch.column("leaks").to_pylist()
-        for lo, _, data, offsets in text_slices(batch.column("text"), 1 << 20):
+        for lo, _, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
             for text, items in _leaks(data, offsets, benchmark.value, least).items():
                 leaks[lo + text] = (leaks[lo + text] or []) + [{"item_id": k, "similarity": s, "first_word": at} for k, (s, at) in sorted(items.items())]
         columns = [pa.array(leaks, _KIND) if name == "leaks" else c for name, c in zip(batch.schema.names, batch.columns, strict=True)]

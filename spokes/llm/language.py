@@ -105,7 +105,7 @@ def fit(labelled: DataFrame, texts_per_language: int = 500) -> Model:
         return Model({}, [], {})
     limit = F.element_at(F.create_map(*(F.lit(x) for pair in shares.items() for x in pair)), F.col("lang"))
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000)) < limit * 1_000_000)
-    table = drawn.select("text", "lang").mapInArrow(_described, "lang string, row binary").toArrow()
+    table = drawn.select("text", "lang").mapInArrow(tidy(_described), "lang string, row binary").toArrow()
     labels = np.array(table.column("lang").to_pylist(), object)
     rows = np.frombuffer(b"".join(table.column("row").to_pylist()), np.float32).reshape(-1, BUCKETS)
     family = {code: name for name, codes in FAMILIES.items() for code in codes}

@@ -124,8 +124,8 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _frequencies(described: DataFrame) -> np.ndarray:
     """The sketch of all tasks: a fixed number of counters, however many texts there are."""
     parts = described.where("piece IS NOT NULL").select("piece", "counts")
-    some = parts.repartition(F.pmod(F.xxhash64("counts"), F.lit(64)), "piece").mapInArrow(_add_counts, "piece int, counts binary")
-    rows = some.repartition("piece").mapInArrow(_add_counts, "piece int, counts binary").collect()
+    some = parts.repartition(F.pmod(F.xxhash64("counts"), F.lit(64)), "piece").mapInArrow(tidy(_add_counts), "piece int, counts binary")
+    rows = some.repartition("piece").mapInArrow(tidy(_add_counts), "piece int, counts binary").collect()
     return np.concatenate([_unpack(r.counts) for r in sorted(rows)]) if rows else np.zeros(SLOTS, np.int64)
 
 
@@ -190,7 +190,7 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """``class`` and ``text`` of the ``chosen`` documents; most others are dropped before the shuffle."""
-    rows = chosen.select("doc_id").mapInArrow(_marks, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    rows = chosen.select("doc_id").mapInArrow(tidy(_marks), "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
     bits = np.zeros(FILTER_BYTES // 8, np.int64)
     bits[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(bits.view(np.uint8))
@@ -246,7 +246,8 @@ def link(docs: DataFrame, percent: int = 75) -> tuple[DataFrame, DataFrame]:
     near = F.expr(f"{100 + percent} * least(a.n - a.place, b.n - b.place) >= {percent} * (a.n + b.n)")
     differing = " + ".join(f"bit_count(a.{c} ^ b.{c})" for c in SIGNATURE)
     near &= F.expr(f"{100 + percent} * ({differing}) <= {100 - percent} * (a.n + b.n)")
-    links, turn, before = spark.createDataFrame([], "a long, b long"), 0, float("inf")
+    # an empty frame from a Python list would start a second set of Python workers, which stay in memory
+    links, turn, before = spark.range(0).selectExpr("id AS a", "id AS b"), 0, float("inf")
     state = entries.withColumn("component", F.col("class"))
     while True:
         per_bucket = state.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("connected"))
