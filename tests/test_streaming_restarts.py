@@ -7,8 +7,11 @@ restarts on the same folder.  The final table must equal the batch result.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal as D
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -17,6 +20,7 @@ from spokes.jobs import entities as entity_jobs
 from spokes.sources.schemas import CUSTOMER_ACCOUNTS
 from spokes.sources.tables import SalesData
 from spokes.streaming import jobs as streams
+from spokes.streaming.order_state import order_version_deltas
 
 FOLDER = "sf0.01"
 
@@ -54,6 +58,28 @@ def test_daily_revenue_takes_late_revisions(spark, scratch):
     assert_same(result, duck(os.path.join(data_root(), FOLDER)), streams.STREAMING_DAILY_REVENUE_SQL)
 
 
+def test_one_call_keeps_the_versions_of_many_orders():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def deltas(*rows):
+        columns = ["Place", "ModifiedDate", "OrderDay", "Revenue"]
+        found = [f for f in order_version_deltas((0,), iter([pd.DataFrame(rows, columns=columns)]), state)]
+        return sorted(tuple(r) for f in found for r in f.itertuples(index=False))
+
+    state, hour = State(), lambda k: pd.Timestamp(2024, 1, 1, k)
+    a, b = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    assert deltas((1, hour(5), a, D(10)), (2, hour(5), a, D(20)), (1, hour(4), b, D(11))) == [(a, 1, D(10)), (a, 1, D(20))]
+    # order 1 moves to another day, order 2 gets a late old revision and a repeat, order 3 is new
+    assert deltas((1, hour(6), b, D(12)), (2, hour(3), b, D(21)), (2, hour(5), a, D(20)), (3, hour(1), b, D(30))) == [
+        (a, -1, D(-10)), (b, 1, D(12)), (b, 1, D(30))
+    ]
+    assert deltas((3, hour(1), b, D(30))) == []
+
+
 def test_line_validation_passes_each_line_once(spark, scratch):
     src = os.path.join(data_root(), FOLDER, "order_lines.parquet")
     table = pq.read_table(src)
@@ -107,8 +133,6 @@ def test_customer_requests_with_late_lower_ids(spark, scratch):
 
 
 def test_stream_never_reuses_a_deleted_new_key(spark, scratch):
-    import datetime as dt
-
     t = dt.datetime(2024, 1, 1)
     start = spark.createDataFrame(
         [(1, False, None, "Ann", None, "Lee", None, None, None, None, None, "h", "s", "g1", t)], CUSTOMER_ACCOUNTS.schema
