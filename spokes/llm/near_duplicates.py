@@ -9,10 +9,11 @@ whole sets are then compared.  Pairs whose 256-bit signatures differ too much
 to overlap enough are never formed; that rule misses no pair.
 
 The result is the connected components, and a pair that is already
-connected needs no comparison.  In each bucket all texts are first compared
-with a single leader; only what that leaves unconnected is compared pair by
-pair.  Thousands of near copies thus cost thousands of comparisons, not
-millions, and no link between different components is missed.
+connected needs no comparison.  In each bucket of more than two texts all are
+first compared with a single leader; only what that leaves unconnected is
+compared pair by pair, over all buckets.  Thousands of near copies thus cost
+thousands of comparisons, not millions, and no link between different
+components is missed.
 """
 
 from __future__ import annotations
@@ -226,6 +227,12 @@ def _entries(docs: DataFrame, frequency: np.ndarray, signatures: DataFrame, perc
     return store(by_shingle.union(members.where("several").select("group", "class", "n", F.lit(0), "n", *SIGNATURE)))
 
 
+def _crowded(entries: DataFrame) -> DataFrame:
+    """The entries of buckets with more than two sets; where only two meet, a leader spares no comparison."""
+    crowds = entries.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 2")
+    return entries.join(crowds, "bucket", "left_semi").select(*entries.columns)
+
+
 def link(docs: DataFrame, percent: int = 75) -> tuple[DataFrame, DataFrame]:
     """(every row's ``doc_id``, ``n_shingles`` and ``class``; links ``a``, ``b`` between classes).
 
@@ -248,14 +255,19 @@ def link(docs: DataFrame, percent: int = 75) -> tuple[DataFrame, DataFrame]:
     near &= F.expr(f"{100 + percent} * ({differing}) <= {100 - percent} * (a.n + b.n)")
     # an empty frame from a Python list would start a second set of Python workers, which stay in memory
     links, turn, before = spark.range(0).selectExpr("id AS a", "id AS b"), 0, float("inf")
-    state = entries.withColumn("component", F.col("class"))
+    if entries.isEmpty():
+        return texts, links
+    known = links.selectExpr("a AS class", "b AS component")
+    with_component = lambda rows: store(rows.join(known, "class", "left").select(*entries.columns, F.coalesce("component", "class").alias("component")))
+    crowded = store(_crowded(entries))
+    state = crowded.withColumn("component", F.col("class"))
     while True:
         per_bucket = state.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("connected"))
         left = per_bucket.agg(F.sum((F.col("all") * F.col("all") - F.col("connected")) / 2)).first()[0]
-        if not left:
-            return texts, links
         # leaders pay as long as each turn connects a quarter of what was left
-        last = left > 0.75 * before
+        last = not left or left > 0.75 * before
+        if last:  # leaders may miss links that smaller buckets show; this turn misses none
+            state = with_component(entries)
         a, b = state.alias("a"), state.alias("b")
         if last:
             met = a.join(b, F.expr("a.bucket = b.bucket AND a.component < b.component") & near)
@@ -273,8 +285,8 @@ def link(docs: DataFrame, percent: int = 75) -> tuple[DataFrame, DataFrame]:
         links = store(links.union(found))
         if last:
             return texts, links
-        found = connected(links).withColumnRenamed("node", "class")
-        state = store(entries.join(found, "class", "left").select(*entries.columns, F.coalesce("component", "class").alias("component")))
+        known = connected(links).withColumnRenamed("node", "class")
+        state = with_component(crowded)
         turn, before = turn + 1, left
 
 
