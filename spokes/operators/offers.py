offer_eligible_lines: the best offers are no longer copied to find their lines

Symptom: The query wrote 103 MB of shuffle for 0.056 GB of input.
Evidence: Each date and quantity's best offer was copied 16 times for the join back to the lines, 58 of the 103 MB. The helper column for it also kept Spark from reusing the shuffled lines, another 12 MB.
Fix: Lines and best offers are joined on month, date and quantity without copies. Both sides are shuffled for this join, so adaptive execution splits a busy day; a test with nearly all lines on one day covers it.
Effect: at 1 GB of input CPU 686 -> 724 s, shuffle 1.03 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.10 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 394 -> 394 MB; at 6 GB of input CPU 2895 -> 2888 s, shuffle 5.74 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.60 GB, longest task 167 -> 179 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 717 -> 674 s, shuffle 0.94 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.10 GB, longest task 42 -> 44 s, peak JVM execution memory of a task 639 -> 639 MB.

@@ -85,10 +85,13 @@ def offer_eligible_lines(offers: DataFrame, lines: DataFrame, headers: DataFrame
     )
     best_units = F.floor(F.col("_best") / F.lit(ID_SPAN)).cast("decimal(38,0)")
     best_id = F.lit(MAX_ID) - (F.col("_best") - best_units * F.lit(ID_SPAN))
-    # a busy day's lines are spread in the same way
-    best = best.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-    dated = dated.withColumn("_salt", F.pmod(F.hash("SalesOrderDetailID"), F.lit(salt)))
-    return dated.join(best, ["OrderDate", "OrderQty", "_salt"]).select(
+    # with the month among the keys both sides are shuffled for this join, so
+    # adaptive execution can split a busy day's lines; the best offers, already
+    # grouped by date and quantity, would otherwise stay where they are and
+    # hold the lines of each day to one task
+    best = best.withColumn("_month", _month_index(F.col("OrderDate")))
+    dated = dated.withColumn("_month", _month_index(F.col("OrderDate")))
+    return dated.join(best, ["_month", "OrderDate", "OrderQty"]).select(
         "SalesOrderDetailID",
         best_id.cast("int").alias("SpecialOfferID"),
         (best_units / F.lit(10_000)).cast("decimal(10,4)").alias("DiscountPct"),

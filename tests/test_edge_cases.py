@@ -380,6 +380,37 @@ def test_best_offer_ties_go_to_lowest_id(spark):
     assert got == {1: (3, D("0.1000"), 3), 2: (5, D("0.4000"), 4)}
 
 
+def test_busy_day_is_split_among_tasks(spark):
+    """Nearly all lines fall on one day; lines without a quantity and orders without a date fit no offer."""
+    from spokes.operators.offers import offer_eligible_lines
+
+    day = dt.datetime(2024, 3, 5)
+    offers = spark.createDataFrame(
+        [(1, D("0.1000"), dt.datetime(2024, 1, 1), dt.datetime(2024, 12, 31), None, None)],
+        "SpecialOfferID int, DiscountPct decimal(10,4), StartDate timestamp_ntz, EndDate timestamp_ntz, MinQty int, MaxQty int",
+    )
+    lines = spark.range(20_000).selectExpr("id AS SalesOrderDetailID", "id % 1000 AS SalesOrderID", "CAST(IF(id < 10, NULL, 1) AS smallint) AS OrderQty")
+    orders = [(k, None if k == 999 else day + dt.timedelta(days=k) if k < 20 else day) for k in range(1000)]
+    headers = spark.createDataFrame(orders, "SalesOrderID long, OrderDate timestamp_ntz")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = offer_eligible_lines(offers, lines, headers)
+        assert {r.SalesOrderDetailID for r in found.collect()} == {k for k in range(10, 20_000) if k % 1000 != 999}
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert "skew=true" in plan
+
+
 def test_rounded_mean_matches_decimal_arithmetic(spark):
     import random
     from decimal import ROUND_HALF_UP, localcontext
